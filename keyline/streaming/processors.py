@@ -1,0 +1,144 @@
+"""Per-key stateful stream operators (Python, Arrow batches).
+
+Spark's native streaming aggregates cover snapshot and update output. The
+operators here need per-record output in arrival order with per-key state
+that a native aggregate cannot hold: the winner changelog of the
+latest-score job and the latest-value join. Each runs with
+``applyInPandasWithState``: per micro-batch and key, the key's rows arrive as
+pandas frames, are sorted by arrival order and folded into the key's state.
+Work per call is bounded by the key's rows in one micro-batch.
+
+State lives in the query's checkpoint, so a restarted query continues where
+it stopped. With ``wall_clock_ttl_ms``, state is also dropped once a key has
+been idle that long by the wall clock (processing-time timeout).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Ship this module's functions to Python workers by value, so executors need
+# only pandas and pyspark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SCORE_CHANGE_SCHEMA = "user_name STRING, change_no BIGINT, op STRING, score BIGINT, ts BIGINT"
+_SCORE_STATE = ("w_has BOOLEAN, w_ts BIGINT, w_t BIGINT, w_p INT, w_o BIGINT, w_score BIGINT, "
+                "last_t BIGINT, changes BIGINT")
+
+JOIN_ROW_SCHEMA = "line_id BIGINT, k STRING, left_val STRING, right_val STRING"
+_JOIN_STATE = "l_has BOOLEAN, l_v STRING, l_t BIGINT, r_has BOOLEAN, r_v STRING, r_t BIGINT"
+
+
+def _frame(pdfs: Iterator[pd.DataFrame], sort_by: list[str]) -> pd.DataFrame:
+    parts = list(pdfs)
+    pdf = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+    return pdf.sort_values(sort_by, kind="stable")
+
+
+def _opt(v):
+    return None if v is None or pd.isna(v) else v
+
+
+def score_changelog_stream(rows: DataFrame, idle_ms: int | None = 300_000,
+                           wall_clock_ttl_ms: int | None = None) -> DataFrame:
+    """Winner changelog per ``user_name`` over a stream of decoded score rows.
+
+    ``rows`` needs ``user_name``, ``score``, ``ts``, ``t_ms`` (message time),
+    ``partition`` and ``offset``. ``idle_ms`` starts a new active period when
+    a user's message comes that long after the previous one (message time).
+    """
+    def step(key, pdfs, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _frame(pdfs, ["t_ms", "partition", "offset"])
+        if state.exists:
+            w_has, w_ts, w_t, w_p, w_o, w_score, last_t, changes = state.get
+        else:
+            w_has = None
+            w_ts = w_t = w_p = w_o = w_score = last_t = None
+            changes = 0
+        out = []
+        for ts, t, p, o, score in zip(pdf["ts"], pdf["t_ms"], pdf["partition"], pdf["offset"], pdf["score"]):
+            ts, score = _opt(ts), _opt(score)
+            ts = None if ts is None else int(ts)
+            score = None if score is None else int(score)
+            t, p, o = int(t), int(p), int(o)
+            new_period = w_has is None or (idle_ms is not None and t - last_t >= idle_ms)
+            if new_period:
+                changes += 1
+                out.append((key[0], changes, "+I", score, ts))
+                w_has, w_ts, w_t, w_p, w_o, w_score = ts is not None, ts, t, p, o, score
+            elif ts is not None and (not w_has or ts > w_ts):
+                out.append((key[0], changes + 1, "-U", w_score, w_ts))
+                out.append((key[0], changes + 2, "+U", score, ts))
+                changes += 2
+                w_has, w_ts, w_t, w_p, w_o, w_score = True, ts, t, p, o, score
+            last_t = t
+        state.update((w_has, w_ts, w_t, w_p, w_o, w_score, last_t, changes))
+        if wall_clock_ttl_ms is not None:
+            state.setTimeoutDuration(wall_clock_ttl_ms)
+        if out:
+            yield pd.DataFrame(out, columns=["user_name", "change_no", "op", "score", "ts"]).astype(
+                {"change_no": "int64", "score": "Int64", "ts": "Int64"})
+
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock_ttl_ms else GroupStateTimeout.NoTimeout
+    return rows.groupBy("user_name").applyInPandasWithState(
+        step, SCORE_CHANGE_SCHEMA, _SCORE_STATE, "append", timeout)
+
+
+def latest_value_join_stream(rows: DataFrame, left_ttl_ms: int | None = 30_000,
+                             right_ttl_ms: int | None = None,
+                             wall_clock: bool = False) -> DataFrame:
+    """Latest-value join over a stream of decoded feed lines.
+
+    ``rows`` needs ``line_id``, ``side`` (``L``/``R``), ``k``, ``v`` and
+    ``arrived_ms``. Expiry compares arrival times (a value is expired at
+    exactly arrival + ttl). With ``wall_clock``, the left value instead
+    expires by the wall clock: it is dropped from state ``left_ttl_ms`` after
+    the key's last left line arrived (processing-time timeout), as a live job
+    does; the right value is kept.
+    """
+    def fresh(v, t, now, ttl):
+        return v if ttl is None or now < t + ttl else None
+
+    def step(key, pdfs, state: GroupState):
+        if state.hasTimedOut:
+            # The left value has expired by the wall clock; the right one stays.
+            l_has, l_v, l_t, r_has, r_v, r_t = state.get
+            if r_has:
+                state.update((False, None, None, r_has, r_v, r_t))
+            else:
+                state.remove()
+            return
+        pdf = _frame(pdfs, ["line_id"])
+        if state.exists:
+            l_has, l_v, l_t, r_has, r_v, r_t = state.get
+        else:
+            l_has, l_v, l_t, r_has, r_v, r_t = False, None, None, False, None, None
+        out = []
+        left_seen = False
+        for line_id, side, v, t in zip(pdf["line_id"], pdf["side"], pdf["v"], pdf["arrived_ms"]):
+            t = int(t)
+            if side == "L":
+                out.append((int(line_id), key[0], v, fresh(r_v, r_t, t, right_ttl_ms) if r_has else None))
+                l_has, l_v, l_t = True, v, t
+                left_seen = True
+            else:
+                left_ttl = None if wall_clock else left_ttl_ms
+                out.append((int(line_id), key[0], fresh(l_v, l_t, t, left_ttl) if l_has else None, v))
+                r_has, r_v, r_t = True, v, t
+        state.update((l_has, l_v, l_t, r_has, r_v, r_t))
+        if wall_clock and left_seen and left_ttl_ms is not None:
+            state.setTimeoutDuration(left_ttl_ms)
+        yield pd.DataFrame(out, columns=["line_id", "k", "left_val", "right_val"])
+
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock else GroupStateTimeout.NoTimeout
+    return rows.groupBy("k").applyInPandasWithState(step, JOIN_ROW_SCHEMA, _JOIN_STATE, "append", timeout)
