@@ -105,3 +105,79 @@ def metric_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention changelog printed as text lines."""
     return changelog_lines_of(group_stats_changelog(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over the stored tables registered as views under
+# their names), used by the tests to check the jobs above.
+
+METRIC_ROWS_CTE = r"""
+metric_raw AS (
+  SELECT "partition", "offset", epoch_ms("timestamp") AS t, decode(value) AS v
+  FROM metric_messages WHERE value IS NOT NULL),
+metric_obj AS (
+  SELECT *, CASE WHEN ok THEN json_extract_string(v, '$.key1') END AS key1,
+         CASE WHEN ok THEN trim(json_extract_string(v, '$.val1')) END AS v1,
+         CASE WHEN ok THEN json_extract_string(v, '$.val2') END AS v2
+  FROM (SELECT *, coalesce(CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' END, FALSE) AS ok
+        FROM metric_raw)
+  WHERE ok),
+metric_rows AS (
+  SELECT "partition", "offset", t, key1,
+         row_number() OVER (ORDER BY t, "partition", "offset") AS seq,
+         CAST(v1 AS BIGINT) AS val1, CAST(v2 AS TIMESTAMP) AS val2
+  FROM metric_obj
+  WHERE (v1 IS NULL OR (regexp_full_match(v1, '-?[0-9]+') AND TRY_CAST(v1 AS BIGINT) IS NOT NULL))
+    AND (v2 IS NULL OR (regexp_full_match(v2, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                        AND TRY_CAST(v2 AS TIMESTAMP) IS NOT NULL)))"""
+
+DECODE_METRIC_MESSAGES_SQL = f"""WITH {METRIC_ROWS_CTE}
+SELECT "partition", "offset", key1, val1, val2 FROM metric_rows"""
+
+GROUP_STATS_SQL = f"""WITH {METRIC_ROWS_CTE}
+SELECT key1, count(*) AS cnt, CAST(sum(val1) AS BIGINT) AS val1_sum, max(val2) AS val2_max
+FROM metric_rows GROUP BY key1"""
+
+METRIC_RUNNING_SUM_SQL = f"""WITH {METRIC_ROWS_CTE}
+SELECT key1, row_number() OVER w AS seq_no, val1, CAST(sum(val1) OVER w AS BIGINT) AS running_sum
+FROM metric_rows
+WINDOW w AS (PARTITION BY key1 ORDER BY seq ROWS UNBOUNDED PRECEDING)"""
+
+METRIC_EPOCHS_CTE = r"""
+metric_gaps AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY key1 ORDER BY seq) AS gap,
+         row_number() OVER (PARTITION BY key1 ORDER BY seq) AS p
+  FROM metric_rows),
+metric_epochs AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap >= 300000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY key1 ORDER BY seq ROWS UNBOUNDED PRECEDING) AS epoch
+  FROM metric_gaps)"""
+
+METRIC_IDLE_EPOCHS_SQL = f"""WITH {METRIC_ROWS_CTE}, {METRIC_EPOCHS_CTE}
+SELECT key1, CAST(epoch AS BIGINT) AS epoch, make_timestamp(min(t) * 1000) AS first_ts,
+       make_timestamp(max(t) * 1000) AS last_ts, count(*) AS cnt
+FROM metric_epochs GROUP BY key1, epoch"""
+
+GROUP_STATS_RETENTION_SNAPSHOT_SQL = f"""WITH {METRIC_ROWS_CTE}, {METRIC_EPOCHS_CTE},
+last_epoch AS (SELECT *, max(epoch) OVER (PARTITION BY key1) AS last FROM metric_epochs)
+SELECT key1, count(*) AS cnt, CAST(sum(val1) AS BIGINT) AS val1_sum, max(val2) AS val2_max
+FROM last_epoch WHERE epoch = last GROUP BY key1"""
+
+_CHANGELOG_BODY = """
+running AS (
+  SELECT *, row_number() OVER w AS q,
+         CAST(sum(val1) OVER w AS BIGINT) AS s_new, max(val2) OVER w AS m_new,
+         CAST(sum(val1) OVER wx AS BIGINT) AS s_old, max(val2) OVER wx AS m_old
+  FROM metric_epochs
+  WINDOW w AS (PARTITION BY key1, epoch ORDER BY seq ROWS UNBOUNDED PRECEDING),
+         wx AS (PARTITION BY key1, epoch ORDER BY seq
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT key1, CAST(2 * p - epoch AS BIGINT) AS change_no, CASE WHEN q = 1 THEN '+I' ELSE '+U' END AS op,
+       CAST(q AS BIGINT) AS cnt, s_new AS val1_sum, m_new AS val2_max FROM running
+UNION ALL
+SELECT key1, CAST(2 * p - epoch - 1 AS BIGINT), '-U', CAST(q - 1 AS BIGINT), s_old, m_old
+FROM running WHERE q > 1"""
+
+GROUP_STATS_CHANGELOG_SQL = f"WITH {METRIC_ROWS_CTE}, {METRIC_EPOCHS_CTE}, {_CHANGELOG_BODY}"
+
+GROUP_STATS_CHANGELOG_NO_RETENTION_SQL = (
+    f"WITH {METRIC_ROWS_CTE}, {METRIC_EPOCHS_CTE.replace('gap >= 300000', 'FALSE')}, {_CHANGELOG_BODY}")
