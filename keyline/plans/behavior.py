@@ -111,3 +111,61 @@ def relay_values_of(messages: DataFrame) -> DataFrame:
 def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every behavior message value as a keyless text message."""
     return relay_values_of(behavior_messages(spark, data_dir))
+
+
+# Reference SQL (DuckDB over the stored tables), used by the tests.
+
+BEHAVIOR_ROWS_CTE = r"""
+behavior_text AS (
+  SELECT "partition", "offset", epoch_ms("timestamp") AS t, decode(value) AS v
+  FROM behavior_messages WHERE value IS NOT NULL),
+behavior_fields AS (
+  SELECT *, regexp_extract(v, '^("[^"]*(?:""[^"]*)*"|[^,"]*),("[^"]*(?:""[^"]*)*"|[^,"]*),("[^"]*(?:""[^"]*)*"|[^,"]*)$',
+                           ['a', 'b', 'c']) AS f
+  FROM behavior_text
+  WHERE regexp_full_match(v, '("[^"]*(?:""[^"]*)*"|[^,"]*),("[^"]*(?:""[^"]*)*"|[^,"]*),("[^"]*(?:""[^"]*)*"|[^,"]*)')),
+behavior_unquoted AS (
+  SELECT "partition", "offset", t,
+    trim(CASE WHEN starts_with(f.a, '"') THEN replace(f.a[2:-2], '""', '"') ELSE f.a END, ' ') AS a,
+    trim(CASE WHEN starts_with(f.b, '"') THEN replace(f.b[2:-2], '""', '"') ELSE f.b END, ' ') AS b,
+    CASE WHEN starts_with(f.c, '"') THEN replace(f.c[2:-2], '""', '"') ELSE f.c END AS behavior
+  FROM behavior_fields),
+behavior_rows AS (
+  SELECT "partition", "offset", CAST(a AS BIGINT) AS user_id, CAST(b AS BIGINT) AS item_id, behavior,
+         make_timestamp(t * 1000) AS ts
+  FROM behavior_unquoted
+  WHERE regexp_full_match(a, '-?[0-9]+') AND TRY_CAST(a AS BIGINT) IS NOT NULL
+    AND regexp_full_match(b, '-?[0-9]+') AND TRY_CAST(b AS BIGINT) IS NOT NULL)"""
+
+BEHAVIOR_CSV_INGEST_SQL = f"""WITH {BEHAVIOR_ROWS_CTE}
+SELECT user_id, item_id, behavior, ts FROM behavior_rows"""
+
+BEHAVIOR_COUNTS_BY_TYPE_SQL = f"""WITH {BEHAVIOR_ROWS_CTE}
+SELECT behavior, count(*) AS cnt, count(DISTINCT user_id) AS users, max(ts) AS ts_max
+FROM behavior_rows GROUP BY behavior"""
+
+USER_ACTIVITY_STATS_SQL = f"""WITH {BEHAVIOR_ROWS_CTE}
+SELECT user_id, count(*) AS cnt, count(DISTINCT item_id) AS items, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys
+FROM behavior_rows GROUP BY user_id"""
+
+LATEST_BEHAVIOR_PER_USER_SQL = f"""WITH {BEHAVIOR_ROWS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, "partition", "offset") AS rn
+           FROM behavior_rows)
+SELECT user_id, item_id, behavior, ts FROM ranked WHERE rn = 1"""
+
+TOP_ITEMS_BY_BUYS_SQL = f"""WITH {BEHAVIOR_ROWS_CTE},
+buys AS (SELECT item_id, count(*) AS buys FROM behavior_rows WHERE behavior = 'buy' GROUP BY item_id)
+SELECT CAST(row_number() OVER (ORDER BY buys DESC, item_id) AS INTEGER) AS rank, item_id, buys
+FROM buys ORDER BY buys DESC, item_id LIMIT 10"""
+
+BEHAVIOR_PRINT_LINES_SQL = f"""WITH {BEHAVIOR_ROWS_CTE}
+SELECT "partition", "offset",
+       '+I(' || user_id || ',' || item_id || ',' || behavior || ',' || strftime(ts, '%Y-%m-%d %H:%M:%S.%g') || ')' AS line
+FROM behavior_rows"""
+
+DEDUPE_REDELIVERED_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM behavior_messages"""
+
+TOPIC_RELAY_SQL = """SELECT CASE WHEN value IS NOT NULL THEN decode(value) END AS value FROM behavior_messages"""

@@ -84,3 +84,53 @@ def join_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join rows printed as tuple lines."""
     return record_lines_of(latest_value_join_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB over the stored tables), used by the tests.
+
+FEED_ROWS_CTE = r"""
+feed_split AS (
+  SELECT line_id, side, arrived_ms,
+         string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM feed_lines),
+feed_rows AS (
+  SELECT line_id, side, arrived_ms, f[1] AS k, f[2] AS v FROM feed_split WHERE len(f) >= 2),
+feed_last AS (
+  SELECT *,
+    last_value(CASE WHEN side = 'L' THEN v END IGNORE NULLS) OVER w AS l_v,
+    last_value(CASE WHEN side = 'L' THEN arrived_ms END IGNORE NULLS) OVER w AS l_t,
+    last_value(CASE WHEN side = 'R' THEN v END IGNORE NULLS) OVER w AS r_v,
+    last_value(CASE WHEN side = 'R' THEN arrived_ms END IGNORE NULLS) OVER w AS r_t
+  FROM feed_rows
+  WINDOW w AS (PARTITION BY k ORDER BY line_id ROWS UNBOUNDED PRECEDING))"""
+
+
+def _join_sql(left_ttl: int | None, right_ttl: int | None, with_side: bool = False) -> str:
+    left = "l_v" if left_ttl is None else f"CASE WHEN arrived_ms < l_t + {left_ttl} THEN l_v END"
+    right = "r_v" if right_ttl is None else f"CASE WHEN arrived_ms < r_t + {right_ttl} THEN r_v END"
+    side = "side, " if with_side else ""
+    return f"""WITH {FEED_ROWS_CTE}
+SELECT line_id, {side}k, CASE WHEN side = 'L' THEN v ELSE {left} END AS left_val,
+       CASE WHEN side = 'R' THEN v ELSE {right} END AS right_val
+FROM feed_last"""
+
+
+LATEST_VALUE_JOIN_SQL = _join_sql(THIRTY_SECONDS_MS, None)
+LATEST_VALUE_JOIN_NO_EXPIRY_SQL = _join_sql(None, None)
+LATEST_VALUE_JOIN_BOTH_EXPIRY_SQL = _join_sql(THIRTY_SECONDS_MS, THIRTY_SECONDS_MS)
+
+LATEST_VALUES_PER_KEY_SQL = f"""WITH {FEED_ROWS_CTE}
+SELECT k, arg_max(v, line_id) FILTER (WHERE side = 'L') AS left_val,
+       arg_max(v, line_id) FILTER (WHERE side = 'R') AS right_val,
+       count(*) FILTER (WHERE side = 'L') AS left_lines, count(*) FILTER (WHERE side = 'R') AS right_lines
+FROM feed_rows GROUP BY k"""
+
+JOIN_MATCH_SUMMARY_SQL = f"""WITH joined AS ({_join_sql(THIRTY_SECONDS_MS, None, with_side=True)})
+SELECT side, count(*) AS lines,
+       count(*) FILTER (WHERE left_val IS NOT NULL AND right_val IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE left_val IS NULL) AS left_missing,
+       count(*) FILTER (WHERE right_val IS NULL) AS right_missing
+FROM joined GROUP BY side"""
+
+JOIN_RECORD_LINES_SQL = f"""WITH joined AS ({LATEST_VALUE_JOIN_SQL})
+SELECT line_id, '(' || k || ',' || coalesce(left_val, 'null') || ',' || coalesce(right_val, 'null') || ')' AS line
+FROM joined"""

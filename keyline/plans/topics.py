@@ -52,3 +52,22 @@ def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected inputs counted by source and reason."""
     return rejected_inputs(spark, data_dir).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB over the stored tables), used by the tests.
+
+_ALL_TOPICS = " UNION ALL ".join(
+    f'SELECT topic, "partition", "offset", epoch_ms("timestamp") AS t FROM {t}' for t in TOPIC_TABLES)
+
+PARTITION_OFFSETS_SQL = f"""WITH m AS ({_ALL_TOPICS})
+SELECT topic, "partition", count(DISTINCT "offset") AS messages, min("offset") AS first_offset,
+       max("offset") AS last_offset, max("offset") + 1 AS next_offset,
+       count(*) - count(DISTINCT "offset") AS copies
+FROM m GROUP BY topic, "partition\""""
+
+LATE_MESSAGE_COUNTS_SQL = f"""WITH m AS (SELECT DISTINCT * FROM ({_ALL_TOPICS})),
+seen AS (SELECT *, max(t) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM m)
+SELECT topic, "partition", count(*) AS messages, count(*) FILTER (WHERE t < prev) AS late,
+       max(prev - t) FILTER (WHERE t < prev) AS max_lateness_ms
+FROM seen GROUP BY topic, "partition\""""

@@ -77,3 +77,30 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++)."""
     toks = tokens(text_lines(spark, data_dir))
     return toks.agg(F.approx_count_distinct("word", SKETCH_RSD).cast("double").alias("distinct_words"))
+
+
+# Reference SQL (DuckDB over the stored tables), used by the tests.
+
+TOKENS_CTE = r"""
+tokens AS (
+  SELECT line_id, generate_subscripts(w, 1) - 1 AS pos, unnest(w) AS word
+  FROM (SELECT line_id,
+          CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+               ELSE string_split(rtrim(line, ' '), ' ') END AS w
+        FROM text_lines))"""
+
+WORD_COUNT_TOTALS_SQL = f"""WITH {TOKENS_CTE}
+SELECT word, count(*) AS cnt FROM tokens GROUP BY word"""
+
+WORD_COUNT_RUNNING_SQL = f"""WITH {TOKENS_CTE}
+SELECT line_id, CAST(pos AS INTEGER) AS pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt
+FROM tokens"""
+
+TOP_WORDS_SQL = f"""WITH {TOKENS_CTE}, totals AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, encode(word)) AS INTEGER) AS rank, word, cnt
+FROM totals ORDER BY cnt DESC, encode(word) LIMIT 20"""
+
+HEAVY_WORDS_SQL = f"""WITH {TOKENS_CTE}, totals AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word)
+SELECT word, CAST(cnt AS DOUBLE) AS est_cnt FROM totals
+WHERE cnt >= 0.01 * (SELECT sum(cnt) FROM totals)"""
