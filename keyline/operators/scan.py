@@ -117,7 +117,10 @@ def _prepare(df, keys, block, order, idle_ms, t_ms):
         block = granule(F.col("__t"), idle_ms)
     d = d.withColumn("__b", block)
     if order is not None:
-        d = d.withColumn("__o", F.struct(*order))
+        # Materialise the order once, so every window below shares one sort.
+        for i, o in enumerate(order):
+            d = d.withColumn(f"__s{i}", o)
+        d = d.withColumn("__o", F.struct(*[F.col(f"__s{i}") for i in range(len(order))]))
     return d
 
 
@@ -169,7 +172,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colum
                        *[_tmp(i, "off") for i in range(len(aggs))])
     j = d.join(offsets, on=["__k", "__b"], how="inner")
 
-    wl = Window.partitionBy("__k", "__b").orderBy(*order)
+    wl = Window.partitionBy("__k", "__b").orderBy(*[F.col(f"__s{i}") for i in range(len(order))])
     incl = wl.rowsBetween(Window.unboundedPreceding, 0)
     excl = wl.rowsBetween(Window.unboundedPreceding, -1)
     rn = F.row_number().over(wl)
@@ -183,5 +186,5 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colum
             val = val["v"]
         out = out.withColumn(a.name, val)
     drop = ["__k", "__b", "__pos_off", "__epos_off", "__o", "__t"] + \
-        [_tmp(i, "off") for i in range(len(aggs))]
+        [_tmp(i, "off") for i in range(len(aggs))] + [f"__s{i}" for i in range(len(order))]
     return out.drop(*[c for c in drop if c in out.columns])
