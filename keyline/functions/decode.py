@@ -153,10 +153,15 @@ def decode_behavior_csv(df: DataFrame, value_col: str = "value") -> DataFrame:
     text = payload_text(value_col)
     d = df.withColumn("__t", text)
     t = F.col("__t")
-    shaped = t.rlike(CSV3_RECORD)
-    d = (d.withColumn("__f1", F.when(shaped, _csv_field(t, 1)))
-           .withColumn("__f2", F.when(shaped, _csv_field(t, 2)))
-           .withColumn("__f3", F.when(shaped, _csv_field(t, 3))))
+    # Fast path: a payload without quotes is three fields exactly when it
+    # has two commas; only quoted payloads need the full CSV pattern.
+    plain = ~t.contains('"')
+    parts = F.split(t, ",", -1)
+    d = d.withColumn("__shaped", F.when(plain, F.size(parts) == 3).otherwise(t.rlike(CSV3_RECORD)))
+    shaped = F.col("__shaped")
+    d = (d.withColumn("__f1", F.when(shaped, F.when(plain, parts[0]).otherwise(_csv_field(t, 1))))
+           .withColumn("__f2", F.when(shaped, F.when(plain, parts[1]).otherwise(_csv_field(t, 2))))
+           .withColumn("__f3", F.when(shaped, F.when(plain, parts[2]).otherwise(_csv_field(t, 3)))))
     uid, iid = _csv_int(F.col("__f1")), _csv_int(F.col("__f2"))
     reason = (F.when(F.col(value_col).isNull(), F.lit(NULL_VALUE))
               .when(~shaped, F.lit(FIELD_COUNT))
@@ -165,7 +170,7 @@ def decode_behavior_csv(df: DataFrame, value_col: str = "value") -> DataFrame:
              .withColumn("item_id", iid)
              .withColumn("behavior", F.col("__f3"))
              .withColumn("reason", reason)
-             .drop("__t", "__f1", "__f2", "__f3"))
+             .drop("__t", "__shaped", "__f1", "__f2", "__f3"))
 
 
 def decode_key_value(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -18,7 +18,9 @@ from keyline.session import new_run_dir
 from keyline.sinks.writers import run_insert_script
 from keyline.sources.lines import FEED_LINES_SCHEMA, read_lines_stream
 from keyline.sources.topics import message_ms, read_topic_stream
-from keyline.streaming.processors import latest_value_join_stream, score_changelog_stream
+from keyline.functions.text import show_value, tuple_line
+from keyline.streaming.processors import (group_stats_changelog_stream, latest_value_join_stream,
+                                         score_changelog_stream)
 from keyline.streaming.replay import stage_part, run_until_done, stop_and_restart
 
 
@@ -138,6 +140,41 @@ def live_join_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output).select(*feeds.JOIN_COLUMNS)
 
 
+def wall_clock_idle_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group-stats and latest-score changelogs whose per-key state is dropped
+    after five idle minutes by the wall clock, as live jobs run them. Both
+    topics are replayed as streams; returns both changelogs as printed lines
+    with the job name, key and change number."""
+    run = new_run_dir(spark, "wall_clock_idle_retention")
+    out = []
+    for job, source, build, key, cols in [
+        ("group_stats", metrics.metric_messages(spark, data_dir),
+         lambda m: group_stats_changelog_stream(
+             metrics.decoded_metrics(m).withColumn("t_ms", message_ms())
+             .select("key1", "val1", "val2", "t_ms", "partition", "offset"), None, 300_000),
+         "key1", ["cnt", "val1_sum", "val2_max"]),
+        ("latest_score", scores.score_messages(spark, data_dir),
+         lambda m: score_changelog_stream(
+             scores.decoded_scores(m).withColumn("t_ms", message_ms())
+             .select("user_name", "score", "ts", "t_ms", "partition", "offset"), None, 300_000),
+         "user_name", ["score", "ts"]),
+    ]:
+        input_dir, checkpoint, output = f"{run}/{job}/input", f"{run}/{job}/checkpoint", f"{run}/{job}/output"
+        stage_part(source, input_dir)
+
+        def start(build=build, input_dir=input_dir, checkpoint=checkpoint, output=output):
+            return (build(read_topic_stream(spark, input_dir)).writeStream.format("parquet")
+                    .option("path", output).option("checkpointLocation", checkpoint)
+                    .trigger(availableNow=True).start())
+
+        run_until_done(start)
+        changes = spark.read.parquet(output)
+        line = tuple_line(show_value(F.col(key)), *[show_value(F.col(c), 6 if c == "val2_max" else None)
+                                                    for c in cols], prefix=F.col("op"))
+        out.append(changes.select(F.lit(job).alias("job"), F.col(key).alias("key"), "change_no", line.alias("line")))
+    return out[0].unionByName(out[1])
+
+
 STATEMENT_SET_SINKS = {
     "behavior_rows": ["user_id", "item_id", "behavior", "ts"],
     "score_changes": ["user_name", "change_no", "op", "score", "ts"],

@@ -142,3 +142,57 @@ def latest_value_join_stream(rows: DataFrame, left_ttl_ms: int | None = 30_000,
 
     timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock else GroupStateTimeout.NoTimeout
     return rows.groupBy("k").applyInPandasWithState(step, JOIN_ROW_SCHEMA, _JOIN_STATE, "append", timeout)
+
+
+GROUP_CHANGE_SCHEMA = ("key1 STRING, change_no BIGINT, op STRING, cnt BIGINT, val1_sum BIGINT, "
+                       "val2_max TIMESTAMP_NTZ")
+_GROUP_STATE = "cnt BIGINT, val1_sum BIGINT, val2_max TIMESTAMP_NTZ, last_t BIGINT, changes BIGINT"
+
+
+def group_stats_changelog_stream(rows: DataFrame, idle_ms: int | None = None,
+                                 wall_clock_ttl_ms: int | None = 300_000) -> DataFrame:
+    """Group-stats changelog per ``key1`` over a stream of decoded metric rows.
+
+    ``rows`` needs ``key1``, ``val1``, ``val2``, ``t_ms``, ``partition`` and
+    ``offset``. A key's state is dropped once it has been idle
+    ``wall_clock_ttl_ms`` by the wall clock, and (with ``idle_ms``) when a
+    message comes that long after the previous one by message time; the next
+    message then starts over with ``+I``. Change numbers continue.
+    """
+    def step(key, pdfs, state: GroupState):
+        if state.hasTimedOut:
+            cnt, s, m, last_t, changes = state.get
+            # Forget the aggregates, keep the change count so numbers stay unique.
+            state.update((0, None, None, last_t, changes))
+            return
+        pdf = _frame(pdfs, ["t_ms", "partition", "offset"])
+        if state.exists:
+            cnt, s, m, last_t, changes = state.get
+        else:
+            cnt, s, m, last_t, changes = 0, None, None, None, 0
+        out = []
+        for v1, v2, t in zip(pdf["val1"], pdf["val2"], pdf["t_ms"]):
+            v1, v2, t = _opt(v1), _opt(v2), int(t)
+            if cnt and idle_ms is not None and last_t is not None and t - last_t >= idle_ms:
+                cnt, s, m = 0, None, None
+            old = (cnt, s, m)
+            cnt += 1
+            s = s if v1 is None else (int(v1) if s is None else s + int(v1))
+            m = m if v2 is None else (v2 if m is None else max(m, v2))
+            if cnt == 1:
+                changes += 1
+                out.append((key[0], changes, "+I", cnt, s, m))
+            else:
+                out.append((key[0], changes + 1, "-U", *old))
+                out.append((key[0], changes + 2, "+U", cnt, s, m))
+                changes += 2
+            last_t = t
+        state.update((cnt, s, m, last_t, changes))
+        if wall_clock_ttl_ms is not None:
+            state.setTimeoutDuration(wall_clock_ttl_ms)
+        yield pd.DataFrame(out, columns=["key1", "change_no", "op", "cnt", "val1_sum", "val2_max"]).astype(
+            {"change_no": "int64", "cnt": "int64", "val1_sum": "Int64"})
+
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock_ttl_ms else GroupStateTimeout.NoTimeout
+    return rows.groupBy("key1").applyInPandasWithState(
+        step, GROUP_CHANGE_SCHEMA, _GROUP_STATE, "append", timeout)
