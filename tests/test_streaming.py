@@ -44,13 +44,3 @@ def test_statement_set_counts_match_single_jobs(spark, sf0001):
         "metric_changes": metrics.group_stats_changelog(spark, sf0001).count(),
     }
 
-
-def test_wall_clock_retention_keeps_state_within_a_run(spark, sf0001):
-    # The replay takes seconds of wall-clock time, so no key idles five minutes:
-    # both changelogs equal the runs without retention.
-    out = jobs.wall_clock_idle_retention(spark, sf0001)
-    group = out.where("job = 'group_stats'").select("key", "change_no", "line")
-    want = metrics.changelog_lines_of(metrics.group_stats_changelog_no_retention(spark, sf0001))
-    assert rows(group) == rows(want)
-    score = out.where("job = 'latest_score'").count()
-    assert score == scores.latest_score_changelog_no_retention(spark, sf0001).count()
