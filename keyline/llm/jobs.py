@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import bpe, decontaminate, line_dedup, quality_rules, secret_scan, sharding, shingle_join, toxicity
+from keyline.llm import bpe, decontaminate, line_dedup, quality_rules, repeats, secret_scan, sharding, shingle_join, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -91,3 +91,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: shingles of three words, and the group of documents that
     share nine tenths of them."""
     return shingle_join.similar_documents(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes in strings of 200 bytes that occur elsewhere, and a
+    digest of the bytes left without them."""
+    return repeats.cut_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
