@@ -42,7 +42,8 @@ def match_templates(lines: DataFrame, min_cosine: float) -> DataFrame:
     templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, licence string, line string")
     lines = lines.select("line").distinct()
     all_lines = lines.union(templates.select("line")).distinct()
-    counted = all_lines.select("line", F.explode(terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
+    counted = (all_lines.select("line", F.explode(terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
+               .checkpoint())
     idf = (counted.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
            .join(all_lines.agg(F.count(F.lit(1)).alias("n")))
            .select("term", (F.log((1 + F.col("n")) / F.col("df")) + 1).alias("idf")))
@@ -67,9 +68,10 @@ def find_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """
     rows = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     lines = (rows.where(F.col("text").rlike(SPEAKS_OF_LICENCE))
-             .select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(SPEAKS_OF_LICENCE)))
+             .select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(SPEAKS_OF_LICENCE))
+             .checkpoint())
     own = (lines.join(match_templates(lines, min_cosine), "line")
-           .groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own")).select("path", "own.*"))
+           .groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own")).select("path", "own.*").checkpoint())
 
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
