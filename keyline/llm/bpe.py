@@ -8,6 +8,7 @@ which grows until it agrees with the encodings on both sides of it.
 
 from __future__ import annotations
 
+import os
 import string
 from functools import lru_cache
 
@@ -18,6 +19,9 @@ from tokenizers import Tokenizer
 
 from keyline.llm.rowwise import row_function
 
+# Tasks already keep all cores busy; threads of the tokenizer only get in the way.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 PIECE_CHARS = 1 << 12
 CACHED_WORDS = 250_000
 PUNCTUATION = string.punctuation.replace("'", "")

@@ -40,7 +40,7 @@ def anchored_groups(text: str | None, length: int) -> Iterator[dict]:
     """The windows of a text in groups around anchors.
 
     ``first`` and ``n`` are the first start and the number of windows,
-    ``anchor`` the place of the gram, ``shared`` its hash and ``whole`` the
+    ``reach`` the way from the first start to the gram, ``shared`` its hash and ``whole`` the
     hash of all bytes that the windows cover.
     """
     everything = as_bytes(text)
@@ -58,22 +58,20 @@ def anchored_groups(text: str | None, length: int) -> Iterator[dict]:
         anchor = anchors[first]
         whole = mix(pieces.hashes(first, after - 1 + length) + (anchor - first).astype(np.uint64))
         for row in zip(grams[anchor].view(np.int64).tolist(), whole.view(np.int64).tolist(),
-                       (first + begin).tolist(), (after - first).tolist(), (anchor + begin).tolist()):
-            yield dict(zip(("shared", "whole", "first", "n", "anchor"), row))
+                       (first + begin).tolist(), (after - first).tolist(), (anchor - first).tolist()):
+            yield dict(zip(("shared", "whole", "first", "n", "reach"), row))
 
 
-def split_group(data: bytes, first: int, anchor: int, size: int, length: int,
+def split_group(data: bytes, first: int, reach: int, size: int, length: int,
                 ranges: list[dict] | None = None) -> list[dict]:
-    """The windows of a group in smaller groups of ``size``, with two hashes of
-    the bytes they share and one of those they cover.
+    """The windows of a group in smaller groups of ``size``, with hashes of the
+    bytes they share and, independent of it, of those they cover.
 
     The groups are laid out from the anchor, and what they share is hashed as
     if they were full, so equal windows always fall in groups that share the
     same bytes. ``ranges`` limits the result to groups that start in them.
     """
     raw = np.frombuffer(data, np.uint8)
-    pieces = Pieces(raw), Pieces(raw, 1)
-    reach = anchor - first  # the first window's distance from the anchor
     cells = np.arange((reach - (len(raw) - length)) // size, reach // size + 1)
     nearest, furthest = cells * size, (cells + 1) * size - 1
     start = np.maximum(reach - furthest, 0)
@@ -83,11 +81,11 @@ def split_group(data: bytes, first: int, anchor: int, size: int, length: int,
         for r in ranges:
             wanted[r["start"] - first:r["start"] - first + r["windows"]] = True
         cells, nearest, furthest, start, end = (x[wanted[start]] for x in (cells, nearest, furthest, start, end))
-    salt = cells.astype(np.uint64)
-    s1, s2 = (mix(p.hashes(reach - nearest, reach - furthest + length) + salt).view(np.int64).tolist() for p in pieces)
-    whole = mix(pieces[0].hashes(start, end + length) + (reach - end).astype(np.uint64)).view(np.int64).tolist()
-    return [dict(zip(("start", "windows", "s1", "s2", "whole"), row))
-            for row in zip((start + first).tolist(), (end - start + 1).tolist(), s1, s2, whole)]
+    shared = mix(Pieces(raw).hashes(reach - nearest, reach - furthest + length) + cells.astype(np.uint64))
+    whole = mix(Pieces(raw, 1).hashes(start, end + length) + (reach - end).astype(np.uint64))
+    return [dict(zip(("start", "windows", "shared", "whole"), row))
+            for row in zip((start + first).tolist(), (end - start + 1).tolist(),
+                           shared.view(np.int64).tolist(), whole.view(np.int64).tolist())]
 
 
 def without(text: str | None, groups: list[dict] | None, length: int) -> tuple[bytes, int, int, int]:
@@ -118,7 +116,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     anchored = texts.select("doc", F.inline(row_function(
         lambda t: list(anchored_groups(t, length)),
-        "array<struct<shared: bigint, whole: bigint, first: int, n: int, anchor: int>>")("text")))
+        "array<struct<shared: bigint, whole: bigint, first: int, n: int, reach: int>>")("text")))
     alike = (anchored.groupBy("shared")
              .agg(F.count(F.lit(1)).alias("found"), F.min("whole").alias("low"), F.max("whole").alias("high"))
              .where(F.col("found") > 1).select("shared", (F.col("low") == F.col("high")).alias("same")))
@@ -129,7 +127,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # each kind one is looked at closer, to match it with the lone ones.
     mixed = groups.where(~F.col("same"))
     kinds = (mixed.groupBy("shared", "whole")
-             .agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("doc", "first", "n", "anchor")).alias("one")).checkpoint())
+             .agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("doc", "first", "n", "reach")).alias("one")).checkpoint())
     copied = mixed.join(kinds.where(F.col("found") > 1), ["shared", "whole"]).select("doc", "first", "n")
     closer = kinds.select("one.*", (F.col("found") == 1).alias("lone"))
 
@@ -137,28 +135,28 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         data = (text or "").encode()
         return [{**g, "data": data[g["first"]:g["first"] + g["n"] - 1 + length]} for g in found]
 
-    by_doc = closer.groupBy("doc").agg(F.collect_list(F.struct("first", "n", "anchor", "lone")).alias("found"))
+    by_doc = closer.groupBy("doc").agg(F.collect_list(F.struct("first", "n", "reach", "lone")).alias("found"))
     pieces = (texts.join(by_doc, "doc").select("doc", F.inline(row_function(
-        cut_out, "array<struct<first: int, n: int, anchor: int, lone: boolean, data: binary>>")("text", "found")))
+        cut_out, "array<struct<first: int, n: int, reach: int, lone: boolean, data: binary>>")("text", "found")))
         .dropDuplicates(["doc", "first"]).checkpoint())
 
-    parts = "array<struct<start: int, windows: int, s1: bigint, s2: bigint, whole: bigint>>"
+    parts = "array<struct<start: int, windows: int, shared: bigint, whole: bigint>>"
     cells = pieces.select("doc", "first", "lone", F.inline(row_function(
-        lambda data, first, anchor: split_group(data, first, anchor, CELL, length), parts)("data", "first", "anchor")))
-    alike = (cells.groupBy("s1", "s2")
+        lambda data, first, reach: split_group(data, first, reach, CELL, length), parts)("data", "first", "reach")))
+    alike = (cells.groupBy("shared")
              .agg(F.count(F.lit(1)).alias("found"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-             .where(F.col("found") > 1).select("s1", "s2", (F.col("low") == F.col("high")).alias("same")))
-    settled = cells.join(alike, ["s1", "s2"]).select("doc", "first", "lone", "start", "windows", "same").checkpoint()
+             .where(F.col("found") > 1).select("shared", (F.col("low") == F.col("high")).alias("same")))
+    settled = cells.join(alike, "shared").select("doc", "first", "lone", "start", "windows", "same").checkpoint()
     open_cells = (settled.where(~F.col("same")).groupBy("doc", "first")
                   .agg(F.collect_list(F.struct("start", "windows")).alias("ranges")))
     windows = pieces.join(open_cells, ["doc", "first"]).select("doc", "first", "lone", F.inline(row_function(
-        lambda data, first, anchor, ranges: split_group(data, first, anchor, 1, length, ranges), parts)(
-            "data", "first", "anchor", "ranges")))
-    repeated = windows.groupBy("s1", "s2").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") > 1)
+        lambda data, first, reach, ranges: split_group(data, first, reach, 1, length, ranges), parts)(
+            "data", "first", "reach", "ranges")))
+    repeated = windows.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") > 1)
     # A group has fewer windows than a window has bytes, so the bytes between
     # its first and last repeated window are all covered.
     lone = (settled.where(F.col("same") & F.col("lone")).select("doc", "first", "start", (F.col("start") + F.col("windows") - 1).alias("end"))
-            .union(windows.join(repeated, ["s1", "s2"]).where("lone").select("doc", "first", "start", F.col("start").alias("end")))
+            .union(windows.join(repeated, ["shared", "whole"]).where("lone").select("doc", "first", "start", F.col("start").alias("end")))
             .groupBy("doc", "first").agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .select("doc", F.col("start").alias("first"), (F.col("end") - F.col("start") + 1).alias("n")))
 
