@@ -41,16 +41,24 @@ def text_stats(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def text_lines(text: str | None) -> list[dict]:
-    """Each distinct line with its number of words and the text's identity."""
-    lines: dict[bytes, int] = {}
-    for line in (text or "").encode().lower().split(b"\n"):
-        if words := line.split():
-            key = blake2b(b" ".join(words), digest_size=16).digest()
-            lines[key] = lines.get(key, 0) + len(words)
-    words = word_hashes(as_bytes(text))
-    runs = sequence_hashes(words, min(3, len(words)))
-    identity = int(runs.min().view(np.int64)) if len(words) else 0
-    return [{"identity": identity, "line": k, "words": n} for k, n in lines.items()]
+    """Each distinct line with its number of words and, to tell texts apart,
+    the least hash of three words that begin in another line."""
+    lines = [words for line in (text or "").encode().lower().split(b"\n") if (words := line.split())]
+    if not lines:
+        return []
+    sizes = [len(words) for words in lines]
+    runs = np.full(sum(sizes), np.iinfo(np.uint64).max)
+    found = sequence_hashes(word_hashes(as_bytes(text)), 3)
+    runs[:len(found)] = found
+    least = np.minimum.reduceat(runs, np.cumsum([0, *sizes[:-1]])).view(np.int64)
+    first, *others = np.argsort(least.view(np.uint64), kind="stable")[:2].tolist()
+    distinct: dict[bytes, dict] = {}
+    for i, words in enumerate(lines):
+        key = blake2b(b" ".join(words), digest_size=16).digest()
+        row = distinct.setdefault(key, {"line": key, "words": 0, "identity": int(
+            least[first]) if i != first else int(least[others[0]]) if others else 0})
+        row["words"] += len(words)
+    return list(distinct.values())
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -60,9 +68,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A line is boilerplate of its host if more than ``min_docs`` distinct
     documents there hold it. Copies and near copies of a text count as one
-    document: texts are told apart by their smallest hash of three words, and
-    a line must stand in different texts in at least ``min_spread`` of its
-    cases. So mirrored texts do not deplete each other; removing them is left
+    document: texts are told apart by the least hash of three words outside the
+    line, and it must stand in different texts in at least ``min_spread`` of
+    its cases. So mirrored texts do not deplete each other; removing them is left
     to deduplication.
 
     ``base_failed``: fewer than ``min_words`` words, or more than

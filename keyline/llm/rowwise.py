@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import islice
+import os
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 
+def _show_package_to_tasks() -> None:
+    """Let tasks on this machine import the package from where it was imported
+    here. On a cluster it comes with the job, as with ``--py-files``."""
+    environment = SparkSession.active().sparkContext.environment
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    known = environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
+
+
 def row_function(fn: Callable, returns: str) -> Callable:
     """A column function that applies ``fn`` to each row's values.
 
     Batches cross to Python as Arrow arrays. ``returns`` is the result type as
     DDL; a struct result is a tuple in field order, an array result a list.
     """
+    _show_package_to_tasks()
     result = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result)
     names = result.fieldNames() if isinstance(result, StructType) else None
@@ -32,18 +43,3 @@ def row_function(fn: Callable, returns: str) -> Callable:
             fields=[arrow_type.field(i) for i in range(len(names))])
 
     return F.arrow_udf(run, result)
-
-
-def map_partitions(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterator[tuple]],
-                   schema: str, rows_per_batch: int = 2048) -> DataFrame:
-    """Run ``fn`` over each partition's rows as tuples, a batch at a time."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = fn(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
-        while rows := list(islice(out, rows_per_batch)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(zip(*rows), arrow_schema.types)],
-                schema=arrow_schema)
-
-    return df.mapInArrow(run, schema)
