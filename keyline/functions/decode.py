@@ -29,17 +29,16 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 
 # One CSV field: either wrapped in double quotes (a doubled quote inside
 # stands for one quote, commas inside are literal) or free of quotes and commas.
-_CSV_FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
+# No repeat gives back what it took, so long fields need no recursion.
+_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 CSV3_RECORD = rf"^({_CSV_FIELD}),({_CSV_FIELD}),({_CSV_FIELD})\z"
 
-# Strict JSON: no single quotes, no NaN/Infinity, malformed text is kept
-# in a corrupt-record field instead of failing the job.
+# Strict JSON: no single quotes, no NaN/Infinity, no bare field names.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
 }
 
 NULL_VALUE, FIELD_COUNT, BAD_JSON, UNKNOWN_FIELD, BAD_TYPE = (
@@ -60,24 +59,33 @@ def _bad_int(text: Column, type_: str = "bigint") -> Column:
     return text.isNotNull() & int_or_null(text, INT_TEXT, type_).isNull()
 
 
-def _json_fields(text: Column, fields: list[str]) -> Column:
-    schema = ", ".join(f"`{f}` STRING" for f in fields) + ", `_corrupt` STRING"
-    return F.from_json(text, schema, JSON_OPTIONS)
+def _bound(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column behind a generator, so that it is computed once per row
+    however often later columns and filters use it."""
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
-def _json_broken(parsed: Column) -> Column:
-    # A null struct comes from an empty payload; a corrupt field from any
-    # other text that is not one JSON object.
-    return parsed.isNull() | parsed["_corrupt"].isNotNull()
+def _with_json(df: DataFrame, text: Column, fields: list[str]) -> DataFrame:
+    """Add ``__j``, the text's fields, null unless it is exactly one JSON object.
+
+    The JSON reader ignores what follows a value. So the text is read as the
+    first of two array elements, and the second, which names the text's
+    length, must come right after it.
+    """
+    schema = "array<struct<" + ", ".join(f"`{f}`: string" for f in [*fields, "__end"]) + ">>"
+    end = F.length(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"__end":'), end, F.lit("}]")), schema, JSON_OPTIONS)
+    d = _bound(df, both, "__both")
+    whole = (F.size("__both") == 2) & (F.col("__both")[1]["__end"] == end)
+    return d.withColumn("__j", F.when(whole, F.col("__both")[0])).drop("__both")
 
 
 def decode_score_json(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Score messages ``{"user_name", "score", "ts"}``; score and ts are 64-bit integers."""
-    j = _json_fields(payload_text(value_col), ["user_name", "score", "ts"])
-    d = df.withColumn("__j", j)
+    d = _with_json(df, payload_text(value_col), ["user_name", "score", "ts"])
     score_t, ts_t = F.col("__j.score"), F.col("__j.ts")
     reason = (F.when(F.col(value_col).isNull(), F.lit(NULL_VALUE))
-              .when(_json_broken(F.col("__j")), F.lit(BAD_JSON))
+              .when(F.col("__j").isNull(), F.lit(BAD_JSON))
               .when(_bad_int(score_t) | _bad_int(ts_t), F.lit(BAD_TYPE)))
     return (d.withColumn("user_name", F.col("__j.user_name"))
              .withColumn("score", int_or_null(score_t))
@@ -93,13 +101,12 @@ def decode_metric_json(df: DataFrame, value_col: str = "value") -> DataFrame:
     val2 is ``yyyy-MM-dd HH:mm:ss`` with an optional 1-6 digit fraction,
     read as a zone-free timestamp.
     """
-    j = _json_fields(payload_text(value_col), ["key1", "val1", "val2"])
-    d = df.withColumn("__j", j)
+    d = _with_json(df, payload_text(value_col), ["key1", "val1", "val2"])
     v1 = F.trim(F.col("__j.val1"))
     v2 = F.col("__j.val2")
     v2_ts = F.when(v2.rlike(TIMESTAMP_TEXT), v2.try_cast("timestamp_ntz"))
     reason = (F.when(F.col(value_col).isNull(), F.lit(NULL_VALUE))
-              .when(_json_broken(F.col("__j")), F.lit(BAD_JSON))
+              .when(F.col("__j").isNull(), F.lit(BAD_JSON))
               .when(_bad_int(v1) | (v2.isNotNull() & v2_ts.isNull()), F.lit(BAD_TYPE)))
     return (d.withColumn("key1", F.col("__j.key1"))
              .withColumn("val1", int_or_null(v1))
@@ -117,14 +124,12 @@ def decode_person_json(df: DataFrame, value_col: str = "value") -> DataFrame:
     age is a 32-bit integer written as a JSON number or a string holding one.
     """
     text = payload_text(value_col)
-    j = _json_fields(text, PERSON_FIELDS)
-    d = (df.withColumn("__j", j)
-           .withColumn("__keys", F.json_object_keys(text)))
+    d = _with_json(df, text, PERSON_FIELDS).withColumn("__keys", F.json_object_keys(text))
     age_t = F.col("__j.age")
     unknown = F.size(F.array_except(F.col("__keys"),
                                     F.array(*[F.lit(f) for f in PERSON_FIELDS]))) > 0
     reason = (F.when(F.col(value_col).isNull(), F.lit(NULL_VALUE))
-              .when(_json_broken(F.col("__j")) | F.col("__keys").isNull(), F.lit(BAD_JSON))
+              .when(F.col("__j").isNull() | F.col("__keys").isNull(), F.lit(BAD_JSON))
               .when(unknown, F.lit(UNKNOWN_FIELD))
               .when(_bad_int(age_t, "int"), F.lit(BAD_TYPE)))
     return (d.withColumn("name", F.col("__j.name"))
@@ -151,17 +156,13 @@ def decode_behavior_csv(df: DataFrame, value_col: str = "value") -> DataFrame:
     doubled quotes made single, everything else kept).
     """
     text = payload_text(value_col)
-    d = df.withColumn("__t", text)
-    t = F.col("__t")
-    # Fast path: a payload without quotes is three fields exactly when it
-    # has two commas; only quoted payloads need the full CSV pattern.
-    plain = ~t.contains('"')
-    parts = F.split(t, ",", -1)
-    d = d.withColumn("__shaped", F.when(plain, F.size(parts) == 3).otherwise(t.rlike(CSV3_RECORD)))
-    shaped = F.col("__shaped")
-    d = (d.withColumn("__f1", F.when(shaped, F.when(plain, parts[0]).otherwise(_csv_field(t, 1))))
-           .withColumn("__f2", F.when(shaped, F.when(plain, parts[1]).otherwise(_csv_field(t, 2))))
-           .withColumn("__f3", F.when(shaped, F.when(plain, parts[2]).otherwise(_csv_field(t, 3)))))
+    # A payload without quotes is three fields exactly when it has two commas;
+    # only quoted payloads need the full CSV pattern.
+    fields = (F.when(~text.contains('"'), F.split(text, ",", -1))
+              .when(text.rlike(CSV3_RECORD), F.array(*[_csv_field(text, i) for i in (1, 2, 3)])))
+    d = _bound(df, fields, "__f")
+    shaped = F.coalesce(F.size("__f") == 3, F.lit(False))
+    d = d.withColumns({f"__f{i + 1}": F.when(shaped, F.col("__f")[i]) for i in range(3)})
     uid, iid = _csv_int(F.col("__f1")), _csv_int(F.col("__f2"))
     reason = (F.when(F.col(value_col).isNull(), F.lit(NULL_VALUE))
               .when(~shaped, F.lit(FIELD_COUNT))
@@ -170,7 +171,7 @@ def decode_behavior_csv(df: DataFrame, value_col: str = "value") -> DataFrame:
              .withColumn("item_id", iid)
              .withColumn("behavior", F.col("__f3"))
              .withColumn("reason", reason)
-             .drop("__t", "__shaped", "__f1", "__f2", "__f3"))
+             .drop("__f", "__f1", "__f2", "__f3"))
 
 
 def decode_key_value(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -16,8 +16,11 @@ def show_value(c: Column, ts_digits: int | None = None) -> Column:
     """Text of one value: numbers in plain decimal, timestamps with ``ts_digits``
     fraction digits, null as ``null``."""
     if ts_digits is not None:
-        pattern = "yyyy-MM-dd HH:mm:ss" + ("." + "S" * ts_digits if ts_digits else "")
-        text = F.date_format(c.cast("timestamp_ntz"), pattern)
+        # The zone-free value's own text; a formatter would read it in the
+        # session's zone, where some times of day do not exist.
+        full = c.cast("timestamp_ntz").cast("string")
+        full = F.when(full.contains("."), full).otherwise(F.concat(full, F.lit(".")))
+        text = F.rpad(full, 20 + ts_digits, "0") if ts_digits else F.substring(full, 1, 19)
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_TEXT))

@@ -49,7 +49,7 @@ def rank_desc(df: DataFrame, keys: list[str], rank: Column, order: list[Column],
     """
     has = rank.isNull()
     scan_order = [has, F.coalesce(_neg(rank), F.lit(0)), *order]
-    rank_slice = ((rank - F.pmod(rank, F.lit(rank_block_width))) / F.lit(rank_block_width)).cast("long")
+    rank_slice = F.call_function("div", rank, F.lit(rank_block_width))
     block = F.struct(has.alias("n"),
                      F.when(has, order_block).otherwise(_neg(rank_slice)).alias("b"))
     return keyed_scan(df, keys, scan_order, block, []).withColumnRenamed("position", name) \

@@ -6,6 +6,7 @@ hard-coded. Batch tables and streams are both accepted where Spark allows.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,19 +97,17 @@ class InsertSet:
         return {ins.sink: self.path(ins.sink) for ins in self.inserts}
 
 
+# What a semicolon may stand in without ending a statement, then comments.
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+_COMMENT = r"--[^\n]*+|/\*(?!\+).*?\*/"
+_SCRIPT_PART = re.compile(f"(?P<quoted>{_QUOTED})|(?P<comment>{_COMMENT})|(?P<end>;)|.", re.S)
+
+
 def script_statements(text: str) -> list[str]:
-    """Statements of a SQL script: blank and ``--`` comment lines are skipped,
-    and a statement ends with a line ending in ``;``."""
-    out, cur = [], []
-    for line in text.splitlines():
-        s = line.strip()
-        if not s or s.startswith("--"):
-            continue
-        cur.append(line)
-        if s.endswith(";"):
-            out.append("\n".join(cur).strip().rstrip(";").strip())
-            cur = []
-    return out
+    """Statements of a SQL script, without comments. Semicolons outside quotes
+    and comments separate them; the last needs none."""
+    parts = ("\0" if m["end"] else " " if m["comment"] else m[0] for m in _SCRIPT_PART.finditer(text))
+    return [s for statement in "".join(parts).split("\0") if (s := statement.strip())]
 
 
 def run_insert_script(spark: SparkSession, text: str, sinks: dict[str, list[str]], root: str) -> dict[str, str]:

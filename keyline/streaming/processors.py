@@ -22,6 +22,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Ship this module's functions to Python workers by value, so executors need
@@ -86,11 +87,13 @@ def score_changelog_stream(rows: DataFrame, idle_ms: int | None = 300_000,
         if wall_clock_ttl_ms is not None:
             state.setTimeoutDuration(wall_clock_ttl_ms)
         if out:
-            yield pd.DataFrame(out, columns=["user_name", "change_no", "op", "score", "ts"]).astype(
+            yield pd.DataFrame(out, columns=["user_name", "change_no", "op", "score", "ts"], dtype=object).astype(
                 {"change_no": "int64", "score": "Int64", "ts": "Int64"})
 
     timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock_ttl_ms else GroupStateTimeout.NoTimeout
-    return rows.groupBy("user_name").applyInPandasWithState(
+    # As text, since pandas would turn integers beside nulls into floats.
+    exact = rows.withColumns({c: F.col(c).cast("string") for c in ("score", "ts")})
+    return exact.groupBy("user_name").applyInPandasWithState(
         step, SCORE_CHANGE_SCHEMA, _SCORE_STATE, "append", timeout)
 
 

@@ -14,8 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-RUN_TIMEOUT_S = 1800
-
 
 def split_point(df: DataFrame, order: Column, share: float = 0.5) -> float:
     """Approximate ``share`` quantile of the arrival order (one number)."""
@@ -32,8 +30,7 @@ def run_until_done(start: Callable[[], StreamingQuery]) -> None:
     """Start a query that reads all available input, and wait for it to end."""
     q = start()
     try:
-        if not q.awaitTermination(RUN_TIMEOUT_S):
-            raise TimeoutError("streaming run did not finish")
+        q.awaitTermination()
     finally:
         if q.isActive:
             q.stop()
