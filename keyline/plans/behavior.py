@@ -38,7 +38,7 @@ def behavior_rows_of(messages: DataFrame) -> DataFrame:
 
 
 def behavior_quarantine(messages: DataFrame) -> DataFrame:
-    return quarantined(decode_behavior_csv(messages)).select("topic", "partition", "offset", "reason")
+    return quarantined(decode_behavior_csv(messages)).select("topic", "partition", "offset", "reason", "value")
 
 
 def behavior_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def decoded_metrics(messages: DataFrame) -> DataFrame:
 
 
 def metric_quarantine(messages: DataFrame) -> DataFrame:
-    """Rejected metric messages: topic, partition, offset and reason."""
-    return quarantined(decode_metric_json(messages)).select("topic", "partition", "offset", "reason")
+    """Rejected metric messages: topic, partition, offset, reason and payload."""
+    return quarantined(decode_metric_json(messages)).select("topic", "partition", "offset", "reason", "value")
 
 
 def group_stats_of(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def person_rows_of(messages: DataFrame) -> DataFrame:
 
 
 def person_quarantine(messages: DataFrame) -> DataFrame:
-    return quarantined(decode_person_json(messages)).select("topic", "partition", "offset", "reason")
+    return quarantined(decode_person_json(messages)).select("topic", "partition", "offset", "reason", "value")
 
 
 def person_json_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keyline.functions.decode import decode_behavior_csv, decode_person_json, decode_score_json
 from keyline.functions.text import show_value
 from keyline.operators.ranking import rank_desc
+from keyline.plans import metrics, quarantine
 from keyline.sinks.writers import script_statements
 
 GOOD = '{"user_name":"u","score":1}'
@@ -60,3 +61,10 @@ def test_printed_times_do_not_depend_on_the_zone(spark):
             "2026-03-08 02:30:00.120", "2026-03-08 02:30:00")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_every_message_is_accepted_or_quarantined(spark, odd):
+    messages = spark.read.parquet(f"{odd}/metric_messages.parquet")
+    rejected = quarantine.rejected_metrics(spark, odd)
+    assert rejected.count() + metrics.decoded_metrics(messages).count() == messages.count()
+    assert rejected.where("value IS NULL").select("reason").distinct().collect() == [("null_value",)]
