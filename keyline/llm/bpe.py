@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -44,6 +45,11 @@ class Encoder:
         whole, *parts = (self.tokenizer.encode(t, add_special_tokens=False).ids
                          for t in ("The cat,\n(sat) \n", "the", "cat", ",", "(sat", ")"))
         self.by_word = whole == sum(parts, [])
+        # Whether words of lower-case ASCII letters reach the model as they are.
+        self._model = self.tokenizer.model
+        self.plain_letters = all(
+            self.tokenizer.encode(w, add_special_tokens=False).ids == [t.id for t in self._model.tokenize(w)]
+            for w in (string.ascii_lowercase, string.ascii_lowercase[::-1], "the", "cat", "unbelievably"))
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -59,10 +65,16 @@ class Encoder:
         parts = {p for pair in unmet.values() for p in pair}
         self._known.update((p, self._older[p]) for p in parts if p in self._older)
         new = [p for p in parts if p not in self._known]
-        short = [p for p in new if len(p) <= PIECE_CHARS]
+        short = []
+        for p in new:
+            if len(p) > PIECE_CHARS:
+                self._known[p] = _packed(encode(self.tokenizer, p))
+            elif self.plain_letters and p.isascii() and p.isalpha():
+                self._known[p] = _packed([t.id for t in self._model.tokenize(p)])
+            else:
+                short.append(p)
         encodings = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
         self._known.update(zip(short, (_packed(e.ids) for e in encodings)))
-        self._known.update((p, _packed(encode(self.tokenizer, p))) for p in new if len(p) > PIECE_CHARS)
         self._known.update((w, self._known[word] + self._known[end]) for w, (word, end) in unmet.items())
         return b"".join(map(self._known.__getitem__, words))
 
@@ -77,7 +89,7 @@ def _bare(word: str) -> tuple[str, str]:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=4)
