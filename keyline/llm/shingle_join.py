@@ -67,6 +67,30 @@ def part_hashes(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(hashes)
 
 
+def _repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct rows of a sorted partition whose part another row may have too.
+
+    The first and last row always stay, as their parts can go on in the
+    neighbouring partitions.
+    """
+    held, stays = None, True
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        if not len(rows):
+            continue
+        part, node = rows["part"].to_numpy(), rows["node"].to_numpy()
+        new = np.append(True, (part[1:] != part[:-1]) | (node[1:] != node[:-1]))
+        rows, part = rows.filter(pa.array(new)), part[new]
+        keep = np.zeros(len(part), bool)
+        keep[0] = stays
+        keep[1:] |= part[1:] == part[:-1]
+        keep[:-1] |= part[1:] == part[:-1]
+        yield from rows.slice(0, len(rows) - 1).filter(pa.array(keep[:-1])).to_batches()
+        held, stays = rows.slice(len(rows) - 1).combine_chunks().to_batches()[0], bool(keep[-1])
+    if held is not None:
+        yield held
+
+
 def required_overlap(a: int, b: int, percent: int) -> int:
     """Least intersection of sets of these sizes that are similar enough."""
     return -(-percent * (a + b) // (100 + percent))
@@ -157,8 +181,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = rows.where(F.col("node").isNotNull() & F.col("id").isNotNull())
     first = nodes.groupBy("node").agg(F.min("id").alias("first"))
 
-    # Parts that more than one node has, with these nodes.
-    parts = nodes.select("node", F.explode("parts").alias("part"))
+    # Parts that more than one node has, with these nodes. Most parts occur
+    # once; one sort brings equal parts together and drops these. The sort
+    # splits the rows of common parts, and with the salt those of common texts.
+    parts = (nodes.select(F.explode("parts").alias("part"), "node", F.pmod(F.xxhash64("id"), F.lit(256)).alias("salt"))
+             .sort("part", "node", "salt").select("part", "node")
+             .mapInArrow(_repeated_parts, "part bigint, node bigint").checkpoint())
     shared = (parts.groupBy("part").agg(F.min("node").alias("query"), F.max("node").alias("last"))
               .where(F.col("query") != F.col("last")).select("part", "query"))
     met = parts.join(shared, "part").select("part", "query", F.col("node").alias("member")).distinct().checkpoint()
