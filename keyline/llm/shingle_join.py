@@ -17,7 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.llm.components import connected_components
@@ -159,6 +159,58 @@ def search(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("query", "group").applyInArrow(lambda g: _search_group(g, percent), "a bigint, b bigint"))
 
 
+def _join_components(block: pa.Table, percent: int) -> pa.Table:
+    """Links that join components of a block's queries with those of its members."""
+    sets = [np.frombuffer(b, np.uint64) for b in block["shingles"].to_pylist()]
+    nodes, own, asks = (block[c].to_pylist() for c in ("member", "own", "asks"))
+    members = [i for i, a in enumerate(asks) if not a]
+    lists = InvertedLists([sets[i] for i in members])
+    joined: dict[int, int] = {}
+
+    def root(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
+    links = []
+    for i in (i for i, a in enumerate(asks) if a):
+        for found in lists.search(sets[i], percent) if members else ():
+            a, b = root(own[i]), root(own[members[found]])
+            if a != b:
+                joined[max(a, b)] = min(a, b)
+                links.append((nodes[i], nodes[members[found]]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def search_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components (``own``) of each cluster.
+
+    All nodes outside a cluster's largest component are queries against all
+    its nodes. Both are cut into blocks of about ``GROUP``, and each block of
+    queries meets each block of nodes in a group of its own.
+    """
+    counts = (clusters.groupBy("cluster", "own").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "own")).alias("largest"))
+              .select("cluster", F.col("largest.own").alias("largest"), F.ceil(F.col("n") / GROUP).alias("blocks"),
+                      F.ceil((F.col("n") - F.col("largest.n")) / GROUP).alias("query_blocks"))
+              .where("query_blocks > 0"))
+    nodes = clusters.join(counts, "cluster")
+    kept = ["cluster", "member", "own"]
+
+    def blocks(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("member"), F.col(count))
+
+    rows = (nodes.select(*kept, F.lit(False).alias("asks"), block("blocks").alias("block"), blocks("query_blocks").alias("query_block"))
+            .union(nodes.where("own != largest")
+                   .select(*kept, F.lit(True), blocks("blocks"), block("query_blocks"))))
+    return (rows.join(sets, rows["member"] == sets["node"]).select(*kept, "asks", "block", "query_block", "shingles")
+            .groupBy("cluster", "block", "query_block")
+            .applyInArrow(lambda b: _join_components(b, percent), "a bigint, b bigint"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
@@ -187,29 +239,36 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     parts = (nodes.select(F.explode("parts").alias("part"), "node", F.pmod(F.xxhash64("id"), F.lit(256)).alias("salt"))
              .sort("part", "node", "salt").select("part", "node")
              .mapInArrow(_repeated_parts, "part bigint, node bigint").checkpoint())
-    shared = (parts.groupBy("part").agg(F.min("node").alias("query"), F.max("node").alias("last"))
-              .where(F.col("query") != F.col("last")).select("part", "query"))
-    met = parts.join(shared, "part").select("part", "query", F.col("node").alias("member")).distinct().checkpoint()
+
+    # All members of a part are first compared with one of them: the one whose
+    # parts are the most common, as most copies are close to it.
+    common = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    weights = parts.join(common, "part").groupBy("node").agg(F.sum("n").alias("weight"))
+    weighted = parts.join(weights, "node").checkpoint()
+    shared = (weighted.groupBy("part").agg(F.max(F.struct("weight", "node"))["node"].alias("query"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("part", "query"))
+    met = weighted.join(shared, "part").select("part", "query", F.col("node").alias("member")).distinct().checkpoint()
     texts = met.select(F.col("member").alias("node")).distinct().join(first, "node")
     sets = (docs.join(texts, docs[id_col] == texts["first"])
             .select(texts["node"], row_function(lambda t: shingles(t, words).tobytes(), "binary")(docs[text_col]).alias("shingles"))
             .dropDuplicates(["node"]).checkpoint())
 
-    # First all members of a part are compared with one of them, which joins
-    # most copies. What is still apart is then compared with each other.
     pairs = met.where(F.col("member") != F.col("query")).select("query", "member").distinct()
     links = search(pairs, sets, percent).checkpoint()
     reached = connected_components(links)
+
+    # Parts whose members are still apart tie them into clusters, in which
+    # each component is then compared with the others.
     placed = (met.join(reached, met["member"] == reached["node"], "left")
-              .select("part", "member", F.coalesce("component", "member").alias("component")))
+              .select("part", "query", "member", F.coalesce("component", "member").alias("component")))
     apart = (placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where(F.col("low") != F.col("high")).select("part"))
-    rest = placed.join(apart, "part")
-    left, right = rest.alias("l"), rest.alias("r")
-    cross = (left.join(right, (F.col("l.part") == F.col("r.part")) & (F.col("l.component") < F.col("r.component")))
-             .select(F.least("l.member", "r.member").alias("query"), F.greatest("l.member", "r.member").alias("member"))
-             .distinct().join(pairs, ["query", "member"], "left_anti"))
-    components = connected_components(links.union(search(cross, sets, percent)))
+    rest = placed.join(apart, "part").select("query", "member", "component").distinct().checkpoint()
+    tied = connected_components(rest.select(F.col("query").alias("a"), F.col("member").alias("b")))
+    clusters = (rest.select("member", F.col("component").alias("own")).distinct()
+                .join(tied, F.col("member") == tied["node"], "left")
+                .select("member", "own", F.coalesce("component", "member").alias("cluster")).checkpoint())
+    components = connected_components(links.union(search_clusters(clusters, sets, percent)))
 
     whole = first.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = whole.groupBy("component").agg(F.min("first").alias("component_id"))

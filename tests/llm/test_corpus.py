@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from keyline.llm import (bpe, decontaminate, licenses, line_dedup, quality_rules, repeats, secret_scan, sharding,
@@ -64,8 +65,9 @@ def test_repeats_match_every_window(docs, texts):
         assert bytes(row.kept) == bytes(b for b, c in zip(d, covered) if not c), row.doc_id
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_similar_documents_match_all_pairs(docs, texts, words, percent):
+@pytest.mark.parametrize("words, percent, group", [(3, 90, 500), (5, 80, 500), (5, 80, 2)])
+def test_similar_documents_match_all_pairs(docs, texts, words, percent, group, monkeypatch):
+    monkeypatch.setattr(shingle_join, "GROUP", group)
     def of(text):
         w = (text or "").lower().split()
         return {tuple(w[i:i + words]) for i in range(max(1, len(w) - words + 1))} if w else set()
@@ -80,6 +82,15 @@ def test_similar_documents_match_all_pairs(docs, texts, words, percent):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_parts_across_batches_and_partitions():
+    rows = [(1, 1), (2, 1), (2, 1), (2, 5), (3, 1), (4, 1), (4, 1), (5, 2), (5, 3), (6, 1)]
+    for size in (1, 2, 3, 10):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[i:i + size])], ["part", "node"])
+                   for i in range(0, len(rows), size)]
+        kept = [tuple(r.values()) for b in shingle_join._repeated_parts(iter(batches)) for r in b.to_pylist()]
+        assert kept == [(1, 1), (2, 1), (2, 5), (5, 2), (5, 3), (6, 1)]
+
+
 def test_benchmark_passages(spark, docs, texts):
     passage = " ".join(texts[5].split()[10:40]).upper()
     items = spark.createDataFrame([(7, passage), (7, passage), (None, "two"), (9, None), (10, "...")], "item_id bigint, text string")
