@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -82,6 +83,19 @@ def test_similar_documents_match_all_pairs(docs, texts, words, percent, group, m
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_sets_are_never_ruled_out():
+    rnd = np.random.default_rng(4)
+    for n in (9, 60, 127, 128, 700, 5000):
+        base = np.unique(rnd.integers(0, 1 << 63, n, np.uint64))
+        near = base[n // 5:]  # just similar enough
+        for a, b in ((base, near), (near, base)):
+            sketches = shingle_join.Sketches([len(a)], [shingle_join.sketch(a)])
+            assert list(sketches.near(len(b), shingle_join.sketch(b), 80)) == [0]
+        (left, spared), (right, _) = (shingle_join.part_hashes(x, 80) for x in (base, near))
+        common = np.intersect1d(left, right)
+        assert any((common % 2 == c).sum() > spared[c] for c in (0, 1))
+
+
 def test_repeated_parts_across_batches_and_partitions():
     rows = [(1, 1), (2, 1), (2, 1), (2, 5), (3, 1), (4, 1), (4, 1), (5, 2), (5, 3), (6, 1)]
     for size in (1, 2, 3, 10):
