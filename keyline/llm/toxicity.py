@@ -174,12 +174,15 @@ def labels_to_learn_from(labels: DataFrame, id_col: str = "doc_id", label_col: s
             .select(id_col, label_col))
 
 
-def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", min_share: float = 0.05, min_ratio: float = 10.0, max_terms: int = 500) -> ToxicityModel:
+def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", min_texts: int = 5,
+          min_ratio: float = 10.0, min_evidence: float = 15.0) -> ToxicityModel:
     """Learn lexicon and weights from a bounded number of labelled texts.
 
-    Terms are words in at least ``min_share`` of the toxic texts (and five at
-    least) that are ``min_ratio`` times as common there as in the others.
-    Without labelled rows every score is one half.
+    Terms are words in at least ``min_texts`` toxic texts that are ``min_ratio``
+    times as common there as in the others, with a likelihood ratio (G-test) of
+    at least ``min_evidence``. None of these grows with the number of texts, so
+    a language with few texts has its terms too. Without labelled rows every
+    score is one half.
     """
     texts = labelled.select(F.col(text_col), F.col(label_col).cast("int")).checkpoint()
     n = Counter({bool(label): count for label, count in texts.groupBy(label_col).count().collect()})
@@ -189,10 +192,13 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     words = row_function(lambda t: list(distinct_words(t)), "array<string>")
     counted = (texts.select(F.col(label_col).alias("label"), F.explode(words(F.col(text_col))).alias("word"))
                .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")))
-    least = max(5.0, min_share * n[True])
-    ratio = (F.col("toxic") / max(1, n[True])) / ((F.col("other") + 0.5) / max(1, n[False]))
-    terms = [r.word for r in counted.where((F.col("toxic") >= least) & (ratio >= min_ratio))
-             .orderBy(F.desc("toxic"), "word").limit(max_terms).collect()]
+    toxic, other = F.col("toxic"), F.col("other")
+    ratio = (toxic / max(1, n[True])) / ((other + 0.5) / max(1, n[False]))
+    share = (toxic + other) / sum(n.values())
+    evidence = 2 * (toxic * F.log(toxic / max(1, n[True]) / share)
+                    + F.when(other > 0, other * F.log(other / max(1, n[False]) / share)).otherwise(0))
+    terms = [r.word for r in counted.where((toxic >= min_texts) & (ratio >= min_ratio) & (evidence >= min_evidence))
+             .select("word").collect()]
 
     # A word near a term that other texts use as well is a word of its own.
     lexicon = Lexicon(terms)

@@ -167,6 +167,17 @@ def test_toxicity_is_learned(spark):
     assert model.score("what a grubwurm of a river stone") > 0.5 > model.score("what a river") and 0 <= model.score(None) < 0.5
 
 
+def test_toxic_terms_of_a_small_language_are_learned(spark):
+    # Invented insults: one in most toxic texts, one in few.
+    rnd = random.Random(3)
+    rows = [(sentence(rnd, 20) + " grubworm", 1) for _ in range(200)]
+    rows += [("der und die das schlammkopf", 1)] * 6 + [("der und die das", 0)] * 60
+    rows += [(sentence(rnd, 20), 0) for _ in range(600)]
+    model = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.lexicon.terms == ["grubworm", "schlammkopf"]
+    assert model.score("und der schlammkopf") > 0.5 > model.score("und der")
+
+
 def test_quality_rules(docs, texts):
     rows = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
     assert rows[0].n_words == 0 and not rows[0].kept and rows[5].kept
