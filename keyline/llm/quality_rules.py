@@ -7,6 +7,7 @@ taken out, and documents with too little left are rejected.
 
 from __future__ import annotations
 
+from collections import Counter
 from hashlib import blake2b
 
 import numpy as np
@@ -41,37 +42,22 @@ def text_stats(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def text_lines(text: str | None) -> list[dict]:
-    """Each distinct line with its number of words and, to tell texts apart,
-    the least hash of three words that begin in another line."""
-    lines = [words for line in (text or "").encode().lower().split(b"\n") if (words := line.split())]
-    if not lines:
-        return []
-    sizes = [len(words) for words in lines]
-    runs = np.full(sum(sizes), np.iinfo(np.uint64).max)
-    found = sequence_hashes(word_hashes(as_bytes(text)), 3)
-    runs[:len(found)] = found
-    least = np.minimum.reduceat(runs, np.cumsum([0, *sizes[:-1]])).view(np.int64)
-    first, *others = np.argsort(least.view(np.uint64), kind="stable")[:2].tolist()
-    distinct: dict[bytes, dict] = {}
-    for i, words in enumerate(lines):
-        key = blake2b(b" ".join(words), digest_size=16).digest()
-        row = distinct.setdefault(key, {"line": key, "words": 0, "identity": int(
-            least[first]) if i != first else int(least[others[0]]) if others else 0})
-        row["words"] += len(words)
-    return list(distinct.values())
+    """Each distinct line with its number of words, and a hash of all lines."""
+    lines = [b" ".join(words) for line in (text or "").encode().lower().split(b"\n") if (words := line.split())]
+    whole = int.from_bytes(blake2b(b"\n".join(lines), digest_size=8).digest(), "big", signed=True)
+    return [{"whole": whole, "line": blake2b(line, digest_size=16).digest(), "words": n * (line.count(b" ") + 1)}
+            for line, n in Counter(lines).items()]
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     host_col: str = "source", min_words: int = 10, max_repeat_pct: int = 20,
-                    min_docs: int = 50, min_spread: float = 0.5, min_left_pct: int = 20) -> DataFrame:
+                    min_docs: int = 50, min_left_pct: int = 20) -> DataFrame:
     """Documents with their statistics and whether they are worth keeping.
 
     A line is boilerplate of its host if more than ``min_docs`` distinct
-    documents there hold it. Copies and near copies of a text count as one
-    document: texts are told apart by the least hash of three words outside the
-    line, and it must stand in different texts in at least ``min_spread`` of
-    its cases. So mirrored texts do not deplete each other; removing them is left
-    to deduplication.
+    documents there hold it. Copies of a text, but for case and spacing, count
+    as one document, so mirrored texts do not deplete each other; removing them
+    is left to deduplication. Texts that differ in a word count each.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_pct`` percent of them in repeated runs of five. ``kept``: not
@@ -85,11 +71,10 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     lines = (docs.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("doc"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
-                     F.inline(row_function(text_lines, "array<struct<identity: bigint, line: binary, words: int>>")(
+                     F.inline(row_function(text_lines, "array<struct<whole: bigint, line: binary, words: int>>")(
                          F.col(text_col)))))
     common = (lines.groupBy("host", "line")
-              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("identity").alias("texts"))
-              .where((F.col("texts") > min_docs) & (F.col("texts") >= min_spread * F.col("n")))
+              .agg(F.count_distinct("whole").alias("texts")).where(F.col("texts") > min_docs)
               .select("host", "line"))
     lost = (lines.join(common, ["host", "line"]).groupBy("doc", "host", "line").agg(F.max("words").alias("words"))
             .groupBy("doc").agg(F.sum("words").alias("lost")))

@@ -193,6 +193,16 @@ def test_boilerplate_depletes_a_document(spark):
     assert not kept.pop(0) and all(kept.values())
 
 
+def test_boilerplate_is_found_beside_other_boilerplate_and_copies(spark):
+    rnd = random.Random(6)
+    menu, footer, notice = (sentence(rnd, 30) for _ in range(3))
+    rows = [(i, f"{menu}\n{' '.join(f'w{i}x{k}' for k in range(5))}\n{footer}", "menus") for i in range(60)]
+    rows += [(100 + i, f"{notice}\nw{i} x{i}", "copies") for i in range(60)]
+    rows += [(200 + i, f"{notice}\n" + " ".join(f"copy{k}" for k in range(40)), "copies") for i in range(180)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert {i for i, k in kept.items() if k} == set(range(200, 380))
+
+
 def test_licences_are_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x"), ("a/b/d.py", "# Licensed under CC BY-NC 4.0."),
             ("e/f.py", None), ("a/b/x/COPYING", "Licensed under the Apache License, Version 2.0."), ("a/b/x/y/z", "")]
