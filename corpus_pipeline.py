@@ -26,10 +26,12 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies, and all without an id,
+    which belong to no group. Rows that repeat both id and text become one."""
     first = (shingle_join.similar_documents(docs).where(F.col("component_id") == F.col("doc_id"))
              .select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi")
+    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+            .unionByName(docs.where(F.col("doc_id").isNull())))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from keyline.llm import (bpe, decontaminate, licenses, line_dedup, quality_rules, repeats, secret_scan, sharding,
                          shingle_join, toxicity)
 
@@ -203,6 +204,14 @@ def test_boilerplate_is_found_beside_other_boilerplate_and_copies(spark):
     assert {i for i, k in kept.items() if k} == set(range(200, 380))
 
 
+def test_near_duplicate_stage_keeps_rows_without_id(spark):
+    rnd = random.Random(8)
+    one, two, three = (sentence(rnd, 60) for _ in range(3))
+    rows = [(1, one), (2, one), (3, two), (3, two), (None, three), (None, one), (4, None)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (3, two), (None, three), (None, one), (4, None)])
+
+
 def test_licences_are_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x"), ("a/b/d.py", "# Licensed under CC BY-NC 4.0."),
             ("e/f.py", None), ("a/b/x/COPYING", "Licensed under the Apache License, Version 2.0."), ("a/b/x/y/z", "")]
