@@ -1,13 +1,16 @@
 """Licences of files, from their headers and from licence files above them.
 
-Lines that speak of a licence are compared with templates by the cosine of
-their TF-IDF weights. A file without a header of its own takes the licence of
+Whole licence files, and the paragraphs and lines of any file that speak of a
+licence, are compared with full licence texts and usual headers by the cosine
+of their TF-IDF weights. A file without a header of its own takes the licence of
 the nearest directory above it that has a licence file. All of it is joins and
 aggregates on plain columns.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,56 +29,95 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+GNU_HEADER = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+              "option) any later version.")
+HEADERS = [(f"{name}-{version}", GNU_HEADER.format(what, kind, version.removesuffix(".0")))
+           for name, what, kind, versions in [("GPL", "program", "", ("1.0", "2.0", "3.0")),
+                                              ("LGPL", "library", "Lesser", ("2.1", "3.0"))]
+           for version in versions] + [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the Software), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+            "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+]
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|permission|permitted"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice)"
 
 
-def terms(line: Column) -> Column:
-    """Lower-case words and version numbers of a line."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
+NO_WORDS = r"\n(?:[^\p{L}\p{N}\n]*\n)+"  # lines between paragraphs, bare comment marks included
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licences and their full texts, from the files beside this module."""
+    files = resources.files("keyline.llm").joinpath("licence_texts").iterdir()
+    return sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt"))
+
 
+def terms(text: Column) -> Column:
+    """Lower-case words and version numbers of a text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
 
-def match_templates(lines: DataFrame, min_cosine: float) -> DataFrame:
-    """``line``, ``cosine`` and ``licence`` of the best template for each
-    distinct line that is close enough to one."""
-    spark = lines.sparkSession
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, licence string, line string")
-    lines = lines.select("line").distinct()
-    all_lines = lines.union(templates.select("line")).distinct()
-    counted = (all_lines.select("line", F.explode(terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
-               .checkpoint())
+
+def digest(text: Column) -> Column:
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def match_templates(pieces: DataFrame, min_cosine: float) -> DataFrame:
+    """``piece``, ``cosine`` and ``licence`` of the best template for each
+    distinct text that is close enough to one. ``pieces`` has ``piece``, the
+    digest of a text, and ``text``."""
+    templates = pieces.sparkSession.createDataFrame(
+        [(i, *t) for i, t in enumerate(TEMPLATES + HEADERS + full_texts())], "template int, licence string, text string"
+    ).withColumn("piece", digest(F.col("text")))
+    counted = (pieces.select("piece", "text").union(templates.select("piece", "text")).dropDuplicates(["piece"])
+               .select("piece", F.explode(terms(F.col("text"))).alias("term")).groupBy("piece", "term").count().checkpoint())
     idf = (counted.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-           .join(all_lines.agg(F.count(F.lit(1)).alias("n")))
+           .join(counted.agg(F.count_distinct("piece").alias("n")))
            .select("term", (F.log((1 + F.col("n")) / F.col("df")) + 1).alias("idf")))
-    weighted = counted.join(idf, "term").select("line", "term", (F.col("count") * F.col("idf")).alias("weight"))
-    norms = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    vectors = weighted.join(norms, "line").select("line", "term", (F.col("weight") / F.col("norm")).alias("weight"))
-    of_templates = vectors.join(templates, "line").select("template", "licence", "term", F.col("weight").alias("other"))
-    return (vectors.join(of_templates, "term").groupBy("line", "template", "licence")
+    # The logarithm keeps the commonest words from making all long texts alike.
+    weighted = counted.join(idf, "term").select("piece", "term", ((1 + F.log("count")) * F.col("idf")).alias("weight"))
+    norms = weighted.groupBy("piece").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    vectors = weighted.join(norms, "piece").select("piece", "term", (F.col("weight") / F.col("norm")).alias("weight"))
+    of_templates = (vectors.join(templates.select("template", "licence", "piece"), "piece")
+                    .select("template", "licence", "term", F.col("weight").alias("other")))
+    return (vectors.join(of_templates, "term").groupBy("piece", "template", "licence")
             .agg(F.sum(F.col("weight") * F.col("other")).alias("cosine")).where(F.col("cosine") >= min_cosine)
-            .groupBy("line").agg(F.max(F.struct("cosine", "licence")).alias("best")).select("line", "best.*"))
+            .groupBy("piece").agg(F.max(F.struct("cosine", "licence")).alias("best")).select("piece", "best.*"))
 
 
 def find_licences(files: DataFrame, path_col: str = "path", text_col: str = "text", min_cosine: float = 0.6) -> DataFrame:
     """One row per path: ``own_licence`` and its ``cosine``, and ``licence``
     with ``inherited_from``, the directory whose licence the file takes.
 
-    A file's own licence is that of its best matching line. Only licence files
+    A file's own licence is that of its best matching paragraph or line; a
+    licence file's is that of its whole text, if close enough. Only licence files
     (LICENSE, COPYING, NOTICE and the like) speak for their directory and all
     below it; the best match wins where a directory has several. The root
     directory is the empty path. Files with neither have a null licence. Rows
     that repeat a path are one file; rows without a path are left out.
     """
     rows = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    lines = (rows.where(F.col("text").rlike(SPEAKS_OF_LICENCE))
-             .select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(SPEAKS_OF_LICENCE))
-             .checkpoint())
-    own = (lines.join(match_templates(lines, min_cosine), "line")
-           .groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own")).select("path", "own.*").checkpoint())
-
     parts = F.split("path", "/")
+    is_licence_file = F.element_at(parts, -1).rlike(LICENCE_FILE)
+    whole = F.filter(F.array("text"), lambda t: is_licence_file)
+    inner = F.filter(F.array_union(F.split("text", NO_WORDS), F.split("text", "\n")), lambda t: t.rlike(SPEAKS_OF_LICENCE))
+    pieces = (rows.where(F.col("text").rlike(SPEAKS_OF_LICENCE))
+              .select("path", F.inline(F.concat(
+                  F.transform(whole, lambda t: F.struct(F.lit(True).alias("whole"), t.alias("text"))),
+                  F.transform(inner, lambda t: F.struct(F.lit(False).alias("whole"), t.alias("text"))))))
+              .withColumn("piece", digest(F.col("text"))).checkpoint())
+    own = (pieces.select("path", "whole", "piece").join(match_templates(pieces, min_cosine), "piece")
+           .groupBy("path").agg(F.max(F.struct("whole", "cosine", "licence")).alias("own"))
+           .select("path", "own.cosine", "own.licence").checkpoint())
+
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
-    folders = (own.where(F.element_at(parts, -1).rlike(LICENCE_FILE))
+    folders = (own.where(is_licence_file)
                .groupBy(folder.alias("folder")).agg(F.max(F.struct("cosine", "licence")).alias("best"))
                .select("folder", F.col("best.licence").alias("folder_licence")))
     known = (rows.select("path").distinct().join(own, "path", "left"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -220,6 +221,19 @@ def test_licences_are_inherited(spark):
     assert found["e/f.py"] == (None, None, None) and found["a/b/x/y/z"] == (None, "Apache-2.0", "a/b/x")
 
 
+def test_wrapped_licence_texts(spark):
+    # Copyright lines are made up for the test.
+    rows = [(f"{name}/COPYING", "Copyright (c) 2020 A. Nobody\n\n" + "\n\n".join(textwrap.fill(p, 60) for p in text.split("\n\n")))
+            for name, text in licenses.full_texts()]
+    names = [name for name, _ in licenses.full_texts()]
+    header = textwrap.wrap(licenses.GNU_HEADER.format("program", "", 2), 50)
+    rows += [(f"{name}/src/a.c", "int a;") for name in names]
+    rows += [("MIT/b.py", "# b.py, a tool\n#\n# " + "\n# ".join(header) + "\n#\nimport os\n")]
+    found = {r.path: r.licence for r in licenses.find_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {"GPL-2.0", "BSD-3-Clause", "MPL-2.0"} < set(names) and found.pop("MIT/b.py") == "GPL-2.0"
+    assert found == {path: path.split("/")[0] for path in found}
+
+
 def test_empty_tables(empty):
     for result in (line_dedup.drop_shared_lines(empty), repeats.cut_repeats(empty), shingle_join.similar_documents(empty),
                    quality_rules.judge_documents(empty), secret_scan.find_secrets(empty),
