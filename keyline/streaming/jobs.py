@@ -21,7 +21,7 @@ from keyline.sources.topics import message_ms, read_topic_stream
 from keyline.functions.text import show_value, tuple_line
 from keyline.streaming.processors import (group_stats_changelog_stream, latest_value_join_stream,
                                          score_changelog_stream)
-from keyline.streaming.replay import stage_part, run_until_done, stop_and_restart
+from keyline.streaming.replay import restart_per_batch, run_until_done, stage_part, stop_and_restart
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -99,7 +99,7 @@ def latest_score_changelog_restart(spark: SparkSession, data_dir: str) -> DataFr
         return (changes.writeStream.format("parquet").option("path", output)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    stop_and_restart(spark, source, message_ms(), input_dir, start)
+    restart_per_batch(spark, source, message_ms(), input_dir, start)
     return spark.read.parquet(output).select("user_name", "change_no", "op", "score", "ts")
 
 
@@ -116,7 +116,7 @@ def latest_value_join_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return (joined.writeStream.format("parquet").option("path", output)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    stop_and_restart(spark, source, F.col("line_id"), input_dir, start)
+    restart_per_batch(spark, source, F.col("line_id"), input_dir, start)
     return spark.read.parquet(output).select(*feeds.JOIN_COLUMNS)
 
 

@@ -4,16 +4,21 @@ The table is staged in arrival order as two parts in a shared input folder.
 A streaming query reads the first part, stops, and is started again from its
 checkpoint after the second part has landed; the checkpoint then decides
 which files are new. This is how the jobs prove that read positions and
-per-key state survive a stop.
+per-key state survive a stop. Operators that hold a key's rows of a micro-batch
+in memory are fed in more parts, each with a bounded number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+BATCH_ROWS = 250_000  # rows of a micro-batch that Python operators are fed
+
 
 def split_point(df: DataFrame, order: Column, share: float = 0.5) -> float:
     """Approximate ``share`` quantile of the arrival order (one number)."""
@@ -46,3 +51,21 @@ def stop_and_restart(spark: SparkSession, source: DataFrame, order: Column, inpu
     run_until_done(start)
     stage_part(source.where(~(order.cast("double") < cut)), input_dir)
     run_until_done(start)
+
+
+def restart_per_batch(spark: SparkSession, source: DataFrame, order: Column, input_dir: str,
+                      start: Callable[[], StreamingQuery], batch_rows: int = BATCH_ROWS) -> None:
+    """Stage parts of about ``batch_rows`` rows in arrival order, two at least,
+    and restart from the checkpoint after each, so a micro-batch is one part.
+    Rows that arrived at the same time stay together."""
+    n = max(2, math.ceil(source.count() / batch_rows))
+    at = order.cast("double")
+    cuts = source.select(at.alias("o")).approxQuantile("o", [k / n for k in range(1, n)], min(0.001, 0.05 / n))
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= at)) if cuts else F.lit(0)
+    # Written once by part, so that no part needs another scan of the source.
+    parts_dir = f"{input_dir}_parts"
+    source.withColumn("__part", part).repartition(n, "__part").write.partitionBy("__part").parquet(parts_dir)
+    parts = spark.read.schema(source.withColumn("__part", F.lit(0)).schema).parquet(parts_dir)
+    for k in range(n):
+        stage_part(parts.where(F.col("__part") == k).drop("__part"), input_dir)
+        run_until_done(start)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from keyline.plans import behavior, feeds, metrics, scores
-from keyline.streaming import jobs
+from keyline.streaming import jobs, replay
 
 
 def rows(df):
@@ -28,6 +28,22 @@ def test_join_restart_equals_batch(spark, sf0001):
     assert rows(jobs.latest_value_join_restart(spark, sf0001)) == rows(feeds.latest_value_join_job(spark, sf0001))
 
 
+def test_join_replay_bounds_rows_per_micro_batch(spark, sf0001, monkeypatch):
+    source = feeds.feed_lines(spark, sf0001)
+    limit = source.count() // 4 + 1
+    seen = []
+
+    def run(start):
+        query = start()
+        query.awaitTermination()
+        seen.extend(p.numInputRows for p in query.recentProgress)
+
+    monkeypatch.setattr(replay, "run_until_done", run)
+    monkeypatch.setattr(replay.restart_per_batch, "__defaults__", (limit,))
+    assert rows(jobs.latest_value_join_restart(spark, sf0001)) == rows(feeds.latest_value_join_job(spark, sf0001))
+    assert sum(seen) == source.count() and max(seen) <= 1.1 * limit
+
+
 def test_update_mode_folds_to_snapshot(spark, sf0001):
     updates = jobs.group_stats_update_mode(spark, sf0001)
     last = {}
