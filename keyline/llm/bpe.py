@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding of texts of any length.
 
-Where the tokenizer treats words apart, each distinct word is encoded once. A
-long unsplit text is cut in halves again and again, and the pieces are encoded
-side by side. Neighbours are then joined by encoding a window around the cut,
-which grows until it agrees with the encodings on both sides of it.
+A long text is cut in halves again and again, and the pieces are encoded in
+parallel. Neighbours are then joined by encoding a window around the cut, which
+grows until it agrees with the encodings on both sides of it. In shorter texts,
+where the tokenizer treats words apart, each distinct word is encoded once; a
+long word is cut and joined like a long text.
 """
 
 from __future__ import annotations
@@ -20,10 +21,8 @@ from tokenizers import Tokenizer
 
 from keyline.llm.rowwise import row_function
 
-# Tasks already keep all cores busy; threads of the tokenizer only get in the way.
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-PIECE_CHARS = 1 << 12
+TEXT_PIECE_CHARS = 1 << 15
+WORD_PIECE_CHARS = 1 << 12
 CACHED_WORDS = 250_000
 PUNCTUATION = string.punctuation.replace("'", "")
 FIRST_WINDOW = 64
@@ -32,6 +31,15 @@ AGREE = 8
 Tokens = list[tuple[int, int, int]]  # id, start and end in the text
 
 
+def _use_threads(wanted: bool) -> None:
+    """Let the tokenizer encode the texts of a batch in parallel, or not: tasks
+    already keep all cores busy, so threads only pay for pieces of one text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "true" if wanted else "false"
+
+
+_use_threads(False)
+
+
 class Encoder:
     """A tokenizer with the ids of the words it has met lately, as bytes."""
 
@@ -50,11 +58,24 @@ class Encoder:
         self.plain_letters = all(
             self.tokenizer.encode(w, add_special_tokens=False).ids == [t.id for t in self._model.tokenize(w)]
             for w in (string.ascii_lowercase, string.ascii_lowercase[::-1], "the", "cat", "unbelievably"))
+        # Without a decoder of its own, a tokenizer decodes to its tokens with spaces.
+        self._tokens = None
+        if self.tokenizer.decoder is None:
+            self._tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def unpack(self, packed: bytes) -> str:
+        """The text of packed ids, special tokens included."""
+        ids = np.frombuffer(packed, "<u4").tolist()
+        if self._tokens is None:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return " ".join([self._tokens[i] for i in ids])
+
     def pack(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
+        if len(text) > TEXT_PIECE_CHARS:
+            return _packed(encode(self.tokenizer, text, TEXT_PIECE_CHARS))
         lower = text.encode().lower().decode()
         if not self.by_word or any(t in lower for t in self._added):
             return _packed(encode(self.tokenizer, text))
@@ -67,7 +88,7 @@ class Encoder:
         new = [p for p in parts if p not in self._known]
         short = []
         for p in new:
-            if len(p) > PIECE_CHARS:
+            if len(p) > WORD_PIECE_CHARS:
                 self._known[p] = _packed(encode(self.tokenizer, p))
             elif self.plain_letters and p.isascii() and p.isalpha():
                 self._known[p] = _packed([t.id for t in self._model.tokenize(p)])
@@ -129,13 +150,15 @@ def _join(tokenizer: Tokenizer, text: str, left: Tokens, right: Tokens, start: i
         reach *= 2
 
 
-def encode(tokenizer: Tokenizer, text: str, piece_chars: int = PIECE_CHARS) -> list[int]:
+def encode(tokenizer: Tokenizer, text: str, piece_chars: int = WORD_PIECE_CHARS) -> list[int]:
     """Token ids, the same as if the text were encoded in one go."""
     if len(text) <= piece_chars:
         return tokenizer.encode(text, add_special_tokens=False).ids
     pieces = 1 << (-(-len(text) // piece_chars) - 1).bit_length()
     cuts = [len(text) * k // pieces for k in range(pieces + 1)]
+    _use_threads(True)
     level = _encode_pieces(tokenizer, text, cuts)
+    _use_threads(False)
     while len(level) > 1:
         level = [_join(tokenizer, text, level[k], level[k + 1], *cuts[k:k + 3]) for k in range(0, len(level), 2)]
         cuts = cuts[::2]
@@ -147,11 +170,15 @@ class Codec:
 
     def __init__(self, spark: SparkSession, definition: str):
         shared = spark.sparkContext.broadcast(definition)
-        self._encode = row_function(
-            lambda text: load_encoder(shared.value).pack(text or ""), "binary")
-        self._decode = row_function(
-            lambda ids: load_encoder(shared.value).tokenizer.decode(
-                np.frombuffer(ids or b"", "<u4").tolist(), skip_special_tokens=False), "string")
+
+        def round_trip(text: str | None) -> tuple[bytes, str]:
+            encoder = load_encoder(shared.value)
+            packed = encoder.pack(text or "")
+            return packed, encoder.unpack(packed)
+
+        self._round_trip = row_function(round_trip, "struct<ids: binary, decoded: string>")
+        self._encode = row_function(lambda text: load_encoder(shared.value).pack(text or ""), "binary")
+        self._decode = row_function(lambda ids: load_encoder(shared.value).unpack(ids or b""), "string")
 
     def encode(self, text: Column) -> Column:
         """Ids as little-endian unsigned 32-bit integers; none for a null text.
@@ -161,3 +188,8 @@ class Codec:
     def decode(self, ids: Column) -> Column:
         """The text of packed ids, special tokens included; empty for null."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` as ``encode`` gives them and ``decoded``, the text that they
+        decode to, from a single pass over the text."""
+        return self._round_trip(text)

@@ -48,10 +48,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: number of tokens, and digests of the ids and of the decoded text."""
     codec = bpe.Codec(spark, default_tokenizer())
-    ids = codec.encode(F.col("text"))
-    return (read(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256")))
+    coded = read(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     d = docs.drop(*ADDED)
     own = d.columns
     d = d.withColumn("__stats", stats(F.col(text_col)))
-    n_words, lost_words = F.col("__stats.n_words"), F.coalesce(F.col("lost"), F.lit(0))
+    n_words, lost_words = F.col("__stats.n_words"), F.coalesce(lost["lost"], F.lit(0))
     failed = (n_words < min_words) | (100 * F.col("__stats.n_repeat_words") > max_repeat_pct * n_words)
     left = n_words - lost_words
     return (d.join(lost, d[id_col] == lost["doc"], "left")

@@ -7,11 +7,14 @@ a hash of the bytes between them that does not depend on where they stand.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _WORD_WEIGHTS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xA24BAED4963EE407,
                  0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F)
+LONG_WORD = 32  # bytes
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -64,9 +67,14 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray) -> np.ndarray:
-    """One hash for each word of a text, in order."""
+    """One hash for each word of a text, in order. Long words get a digest, as
+    different ones with equal weighted sums can be made on purpose."""
     starts, ends = word_bounds(data)
-    return Pieces(data).hashes(starts, ends)
+    found = Pieces(data).hashes(starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        found[i] = int.from_bytes(digest, "little")
+    return found
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
