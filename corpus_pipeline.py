@@ -44,9 +44,9 @@ def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids, packed as unsigned 32-bit integers, and
     the text that the ids decode to."""
     codec = bpe.Codec(spark, jobs.default_tokenizer())
-    with_ids = docs.withColumn("token_ids", codec.encode(F.col("text")))
-    return (with_ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
-            .withColumn("decoded", codec.decode(F.col("token_ids"))))
+    coded = docs.withColumn("__coded", codec.round_trip(F.col("text")))
+    return coded.select(*docs.columns, F.col("__coded.ids").alias("token_ids"),
+                        (F.octet_length("__coded.ids") / 4).cast("bigint").alias("n_tokens"), F.col("__coded.decoded").alias("decoded"))
 
 
 STAGES = [
