@@ -290,23 +290,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     itself included. Documents without words are linked with nothing, and so
     are rows without an id. Rows that repeat an id each give a row.
     """
-    def scan(text: str | None) -> tuple[int, int | None, bytes | None, list[int], list[int]]:
+    def scan(text: str | None) -> tuple[int, int | None, bytes | None, list[int]]:
         found = shingles(text, words)
         if not len(found):
-            return 0, None, None, [], []
-        hashes, spared = part_hashes(found, percent)
-        return len(found), node_of(found), sketch(found), hashes.view(np.int64).tolist(), spared
+            return 0, None, None, []
+        return len(found), node_of(found), sketch(found), part_hashes(found, percent)[1]
+
+    def parts_of(text: str | None) -> tuple[int | None, list[int]]:
+        found = shingles(text, words)
+        return (node_of(found), part_hashes(found, percent)[0].view(np.int64).tolist()) if len(found) else (None, [])
 
     rows = (docs.select(F.col(id_col).alias("id"), row_function(
-        scan, "struct<n: bigint, node: bigint, sketch: binary, parts: array<bigint>, spared: array<int>>")(F.col(text_col)).alias("s"))
+        scan, "struct<n: bigint, node: bigint, sketch: binary, spared: array<int>>")(F.col(text_col)).alias("s"))
         .select("id", "s.*").checkpoint())
     nodes = rows.where(F.col("node").isNotNull() & F.col("id").isNotNull())
     first = nodes.groupBy("node").agg(F.min("id").alias("first"))
 
     # Parts that more than one node has, with these nodes. Most parts occur
-    # once; one sort brings equal parts together and drops these. The sort
-    # splits the rows of common parts, and with the salt those of common texts.
-    parts = (nodes.select(F.explode("parts").alias("part"), "node", F.pmod(F.xxhash64("id"), F.lit(256)).alias("salt"))
+    # once; one sort brings equal parts together and drops these, so they are
+    # hashed anew here rather than stored. The sort splits the rows of common
+    # parts, and with the salt those of common texts.
+    hashed = row_function(parts_of, "struct<node: bigint, parts: array<bigint>>")
+    parts = (docs.where(F.col(id_col).isNotNull())
+             .select(F.pmod(F.xxhash64(id_col), F.lit(256)).alias("salt"), hashed(F.col(text_col)).alias("s"))
+             .select(F.explode("s.parts").alias("part"), "s.node", "salt")
              .sort("part", "node", "salt").select("part", "node")
              .mapInArrow(_repeated_parts, "part bigint, node bigint").checkpoint())
     sketches = nodes.select("node", "n", "sketch", "spared").dropDuplicates(["node"]).checkpoint()
