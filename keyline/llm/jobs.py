@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import bpe, decontaminate, line_dedup, quality_rules, repeats, secret_scan, sharding, shingle_join, toxicity
+from keyline.llm import bpe, decontaminate, line_dedup, quality_rules, repeats, secret_scan, sharding, shingle_join, toxicity, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -97,3 +97,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     digest of the bytes left without them."""
     return repeats.cut_repeats(read(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: its places along the four main components."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))

@@ -1,4 +1,4 @@
-"""Arrow-batched column functions written for one row at a time."""
+"""Arrow-batched column functions, for whole batches or one row at a time."""
 
 from __future__ import annotations
 
@@ -22,6 +22,12 @@ def _show_package_to_tasks() -> None:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
 
 
+def batch_function(fn: Callable, returns: str) -> Callable:
+    """A column function that applies ``fn`` to whole Arrow arrays."""
+    _show_package_to_tasks()
+    return F.arrow_udf(fn, DataType.fromDDL(returns))
+
+
 def row_function(fn: Callable, returns: str) -> Callable:
     """A column function that applies ``fn`` to each row's values.
 
