@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import bpe, decontaminate, line_dedup, quality_rules, repeats, secret_scan, sharding, shingle_join, toxicity, whitening
+from keyline.llm import bpe, decontaminate, line_dedup, phrases, quality_rules, repeats, secret_scan, sharding, shingle_join, toxicity, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -103,3 +103,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding: its places along the four main components."""
     found = whitening.whiten(read(spark, data_dir, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words attract each other the most."""
+    return phrases.collocations(read(spark, data_dir, "documents"))

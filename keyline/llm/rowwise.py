@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 
-def _show_package_to_tasks() -> None:
+def show_package_to_tasks() -> None:
     """Let tasks on this machine import the package from where it was imported
     here. On a cluster it comes with the job, as with ``--py-files``."""
     environment = SparkSession.active().sparkContext.environment
@@ -24,7 +24,7 @@ def _show_package_to_tasks() -> None:
 
 def batch_function(fn: Callable, returns: str) -> Callable:
     """A column function that applies ``fn`` to whole Arrow arrays."""
-    _show_package_to_tasks()
+    show_package_to_tasks()
     return F.arrow_udf(fn, DataType.fromDDL(returns))
 
 
@@ -34,7 +34,7 @@ def row_function(fn: Callable, returns: str) -> Callable:
     Batches cross to Python as Arrow arrays. ``returns`` is the result type as
     DDL; a struct result is a tuple in field order, an array result a list.
     """
-    _show_package_to_tasks()
+    show_package_to_tasks()
     result = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result)
     names = result.fieldNames() if isinstance(result, StructType) else None
