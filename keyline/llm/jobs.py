@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import bpe, decontaminate, line_dedup, phrases, quality_rules, repeats, secret_scan, sharding, shingle_join, toxicity, whitening
+from keyline.llm import bpe, decontaminate, line_dedup, minhash, phrases, quality_rules, repeats, secret_scan, sharding, shingle_join, toxicity, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -108,3 +108,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: the 2,000 phrases whose words attract each other the most."""
     return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: shingles of four words, and the group of documents that
+    share four fifths of them."""
+    return minhash.near_duplicates(read(spark, data_dir, "documents"), words=4)

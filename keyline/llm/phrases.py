@@ -26,6 +26,7 @@ CHUNK_BYTES = 1 << 21  # of text looked at in one go
 HELD = 1 << 19  # distinct suffixes that a task counts before it passes them on
 PAIR_COUNTERS = 1 << 22
 COUNTER_ROW = 1 << 14
+SLICES = 256  # of a language's phrases, so that no task has all of them
 PIECE_ENDS, GAPS = np.zeros(256, bool), np.zeros(256, bool)
 PIECE_ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
 GAPS[list(b" \t.,;:!?\n\x0b\x0c\r")] = True
@@ -215,7 +216,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     scored = (phrases.select("lang", "phrase", "a", F.inline(cuts)).join(counts("left", "l"), ["lang", "left"])
               .join(counts("right", "r"), ["lang", "right"])
-              .join(known.where("phrase = ''").select("lang", "n"), "lang")
+              .withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES)))
+              .join(known.where("phrase = ''").select("lang", "n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SLICES - 1))).alias("slice")),
+                    ["lang", "slice"])
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
     # If any longer phrase occurs as often, so does one with a single word more.
     inside = (phrases.where(F.size(words) > 2)
@@ -224,7 +227,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     # First within slices of a language, so that no task ranks all of one.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    slices = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(256))).orderBy(*order)
+    slices = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SLICES))).orderBy(*order)
     best = own.withColumn("rank", F.row_number().over(slices)).where(F.col("rank") <= top)
     return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint"))
             .where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

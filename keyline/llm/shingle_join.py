@@ -256,9 +256,11 @@ def compare_in_blocks(clusters: DataFrame, traits: DataFrame, size: int, compare
 
     All nodes outside a cluster's largest component are queries against all
     its nodes. Both are cut into blocks of about ``size``, and each block of
-    queries meets each block of nodes in a group of its own.
+    queries meets each block of nodes in a group of its own. A node counts one,
+    or its ``weight`` if the clusters have that column.
     """
-    counts = (clusters.groupBy("cluster", "own").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.col("weight") if "weight" in clusters.columns else F.lit(1)
+    counts = (clusters.groupBy("cluster", "own").agg(F.sum(weight).alias("n"))
               .groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "own")).alias("largest"))
               .select("cluster", F.col("largest.own").alias("largest"), F.ceil(F.col("n") / size).alias("blocks"),
                       F.ceil((F.col("n") - F.col("largest.n")) / size).alias("query_blocks"))
