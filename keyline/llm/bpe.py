@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from keyline.llm.rowwise import row_function
 
-TEXT_PIECE_CHARS = 1 << 15
+TEXT_PIECE_CHARS = 1 << 16
 WORD_PIECE_CHARS = 1 << 12
 CACHED_WORDS = 250_000
 PUNCTUATION = string.punctuation.replace("'", "")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.llm import node_sets
 from keyline.llm.components import connected_components
 from keyline.llm.rolling import mix
 from keyline.llm.rowwise import row_function
@@ -25,7 +26,7 @@ from keyline.llm.shingle_join import compare_in_blocks, node_of, shingles
 BANDS, PLACES = 50, 6
 HASHES = BANDS * PLACES
 SIGNATURE_GROUP = 4000  # signatures compared at once
-SET_GROUP = 1 << 20  # shingles in the sets compared at once
+SET_GROUP = 1 << 23  # shingles in the sets compared at once
 CHUNK = 256
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, (HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,14 +158,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return int(np.count_nonzero(same)) >= least_agreement(percent)
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        """The full sets of some nodes, from a document of each."""
-        def full(text: str | None) -> tuple[int | None, bytes]:
-            found = shingles(text, words)
-            return node_of(found), found.tobytes()
-        texts = wanted.select("node").distinct().join(first, "node").select(F.col("node").alias("wanted"), "first")
-        return (docs.join(texts, docs[id_col] == texts["first"])
-                .select("wanted", row_function(full, "struct<node: bigint, shingles: binary>")(docs[text_col]).alias("s"))
-                .select("wanted", "s.*").where("wanted = node").dropDuplicates(["node"]).select("node", "shingles").checkpoint())
+        wanted = wanted.select("node").distinct().join(first, "node").checkpoint()
+        return node_sets.sets_of(docs, id_col, text_col, wanted, lambda t: shingles(t, words), node_of).checkpoint()
 
     of_leader = traits.select(F.col("node").alias("leader"), F.col("signature").alias("leader_signature"))
     pairs = (met.where("member != leader").select("leader", "member").distinct()

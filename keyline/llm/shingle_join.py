@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyline.llm import node_sets
 from keyline.llm.components import connected_components
 from keyline.llm.rolling import mix, sequence_hashes, word_hashes
 from keyline.llm.rowwise import row_function
@@ -338,11 +339,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = (weighted.groupBy("part").agg(F.max(F.struct("weight", "node"))["node"].alias("query"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("part", "query"))
     met = weighted.join(shared, "part").select("part", "query", F.col("node").alias("member")).distinct().checkpoint()
+
     def sets_of(wanted: DataFrame) -> DataFrame:
-        texts = wanted.join(first, "node")
-        return (docs.join(texts, docs[id_col] == texts["first"])
-                .select(texts["node"], row_function(lambda t: shingles(t, words).tobytes(), "binary")(docs[text_col]).alias("shingles"))
-                .dropDuplicates(["node"]).checkpoint())
+        wanted = wanted.join(first, "node").checkpoint()
+        return node_sets.sets_of(docs, id_col, text_col, wanted, lambda t: shingles(t, words), node_of).checkpoint()
 
     def may_match(n: int, bits: bytes, other_n: int, other_bits: bytes) -> bool:
         return len(Sketches([n], [bits]).near(other_n, other_bits, percent)) > 0
