@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.scan import Running, keyed_scan
+from keyline.operators.scan import Carry, Running, keyed_scan
 
 INSERT, RETRACT, REPLACE = "+I", "-U", "+U"
 
@@ -36,7 +36,8 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column], block: Colu
 
 def running_changelog(df: DataFrame, keys: list[str], order: list[Column], block: Column | None,
                       count_name: str, sums: dict[str, Column], maxes: dict[str, Column],
-                      idle_ms: int | None = None, t_ms: Column | None = None) -> DataFrame:
+                      idle_ms: int | None = None, t_ms: Column | None = None,
+                      carry: Carry | None = None) -> DataFrame:
     """Changelog of a continuous ``GROUP BY`` revised on every input row.
 
     Per key and in ``order``, the first row of an active period emits ``+I``
@@ -51,7 +52,7 @@ def running_changelog(df: DataFrame, keys: list[str], order: list[Column], block
         aggs += [Running(f"__new_{n}", "sum", c), Running(f"__old_{n}", "sum", c, inclusive=False)]
     for n, c in maxes.items():
         aggs += [Running(f"__new_{n}", "max", c), Running(f"__old_{n}", "max", c, inclusive=False)]
-    s = keyed_scan(df, keys, order, block, aggs, idle_ms=idle_ms, t_ms=t_ms)
+    s = keyed_scan(df, keys, order, block, aggs, idle_ms=idle_ms, t_ms=t_ms, carry=carry)
     names = list(sums) + list(maxes)
 
     def change(op: str, count: Column, prefix: str, change_no: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.scan import Running, keyed_scan
+from keyline.operators.scan import Carry, Running, keyed_scan
 
 LEFT, RIGHT = "L", "R"
 
@@ -34,7 +34,8 @@ def _fresh(value: Column, arrived: Column, now: Column, ttl_ms: int | None) -> C
 
 def latest_value_join(rows: DataFrame, key: str, order: list[Column], block: Column,
                       value: Column, t_ms: Column, side_col: str = "side",
-                      left_ttl_ms: int | None = None, right_ttl_ms: int | None = None) -> DataFrame:
+                      left_ttl_ms: int | None = None, right_ttl_ms: int | None = None,
+                      carry: Carry | None = None) -> DataFrame:
     """Add ``left_val`` and ``right_val`` to every row of two connected feeds.
 
     ``rows`` holds both feeds with ``side_col`` set to ``L`` or ``R``;
@@ -46,7 +47,7 @@ def latest_value_join(rows: DataFrame, key: str, order: list[Column], block: Col
     s = keyed_scan(rows, [key], order, block, [
         Running("__l", "last", F.when(side == LEFT, mine)),
         Running("__r", "last", F.when(side == RIGHT, mine)),
-    ])
+    ], carry=carry)
     left_val = F.when(side == LEFT, value).otherwise(
         _fresh(F.col("__l.v"), F.col("__l.t"), t_ms, left_ttl_ms))
     right_val = F.when(side == RIGHT, value).otherwise(

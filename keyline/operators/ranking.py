@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.aggregates import INSERT, REPLACE, RETRACT
-from keyline.operators.scan import Running, keyed_scan
+from keyline.operators.scan import Carry, Running, keyed_scan
 
 
 def _neg(c: Column) -> Column:
@@ -58,20 +58,21 @@ def rank_desc(df: DataFrame, keys: list[str], rank: Column, order: list[Column],
 
 def top1_changelog(df: DataFrame, keys: list[str], rank: Column, order: list[Column],
                    block: Column, payload: list[str],
-                   idle_ms: int | None = None, t_ms: Column | None = None) -> DataFrame:
+                   idle_ms: int | None = None, t_ms: Column | None = None,
+                   carry: tuple[Carry, Carry] | None = None) -> DataFrame:
     """Changelog of each key's winner, emitted only when the winner changes.
 
     The first row of an active period emits ``+I``; a later row that beats the
     winner (greater rank, or a non-null rank over a null one) emits ``-U``
     with the old winner's payload, then ``+U`` with its own; other rows emit
-    nothing. With ``idle_ms`` a key idle that long starts over (``block`` then
-    only cuts the second scan, which numbers the changes). Returns
+    nothing. With ``idle_ms`` a key idle that long starts over. ``carry`` holds what
+    either scan carries over between calls on consecutive rows. Returns
     ``keys``, ``change_no`` (1-based among the key's changes), ``op`` and
     ``payload``.
     """
     w = F.struct(winner_key(rank, order).alias("w"), *[F.col(c).alias(c) for c in payload])
     s = keyed_scan(df, keys, order, block, [Running("__old", "max", w, inclusive=False)],
-                   idle_ms=idle_ms, t_ms=t_ms)
+                   idle_ms=idle_ms, t_ms=t_ms, carry=carry and carry[0])
     first = F.col("epoch_position") == 1
     old_has = F.col("__old.w.has")
     beats = rank.isNotNull() & (~old_has | (rank > F.col("__old.w.r")))
@@ -79,7 +80,7 @@ def top1_changelog(df: DataFrame, keys: list[str], rank: Column, order: list[Col
     # Changes per emitting row: one for a new period, two for a replacement.
     per_row = F.when(F.col("__first"), F.lit(1)).otherwise(F.lit(2))
     e = keyed_scan(emit.drop("position", "epoch", "epoch_position"), keys, order, block,
-                   [Running("__chg", "sum", per_row)])
+                   [Running("__chg", "sum", per_row)], carry=carry and carry[1])
 
     def change(op: str, no: Column, src: str | None) -> Column:
         vals = [(F.col(f"__old.{c}") if src else F.col(c)).alias(c) for c in payload]
@@ -98,3 +99,17 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank_name: str = "rank") -
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_n_per_key(df: DataFrame, keys: list[str], n: int, order: list[Column], spread: Column,
+                  rank_name: str = "rank") -> DataFrame:
+    """Each key's first ``n`` rows by ``order`` with a 1-based rank.
+
+    A key's rows are first ranked in slices by the hash of ``spread``, so a hot
+    key never has all its rows in one task; only ``n`` rows a slice go on.
+    """
+    def ranked(rows: DataFrame, by: list) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return rows.withColumn(rank_name, place).where(F.col(rank_name) <= n)
+
+    return ranked(ranked(df, [*keys, F.pmod(F.xxhash64(spread), F.lit(64))]).drop(rank_name), keys)

@@ -16,10 +16,13 @@ A task therefore holds one block of one key at most, bounded by the key's
 arrival rate times the block width, not by the key's total volume.
 
 Idle retention (a key forgets its state after ``idle_ms`` without messages)
-is handled at block level: with blocks exactly ``idle_ms`` wide, two
-messages in the same block are less than ``idle_ms`` apart, so only the first
-message of a block can start a new active period (an *epoch*). Epochs are
-then numbered on the summary table, and the aggregates restart in each epoch.
+is handled at block level: with blocks of at most ``idle_ms``, two messages in
+the same block are less than ``idle_ms`` apart, so only the first message of a
+block can start a new active period (an *epoch*). Epochs are then numbered on
+the summary table, and the aggregates restart in each epoch.
+
+A scan can also go on where an earlier one stopped (:class:`Carry`). What it
+carries over is one more block total per key, in front of all others.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Width of blocks of message time. A hot key sends a bounded number of messages
+# in it; a narrower width only makes the summary larger.
+BLOCK_MS = 1_000
 KINDS = ("count", "sum", "max", "min", "last")
 
 
@@ -54,6 +60,18 @@ class Running:
             raise ValueError(f"running {self.kind} needs an expression")
 
 
+@dataclass
+class Carry:
+    """What a scan leaves per key for a later scan over the rows that follow.
+
+    ``before`` is the ``after`` of the scan over the preceding rows, or none.
+    The scan sets ``after``, one row per key of either.
+    """
+
+    before: DataFrame | None = None
+    after: DataFrame | None = None
+
+
 def granule(c: Column, width: int) -> Column:
     """Exact floor division of a long column by ``width`` (also below zero)."""
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
@@ -114,7 +132,7 @@ def _prepare(df, keys, block, order, idle_ms, t_ms):
     if idle_ms is not None:
         if t_ms is None:
             raise ValueError("idle retention needs the arrival time t_ms")
-        block = granule(F.col("__t"), idle_ms)
+        block = granule(F.col("__t"), idle_ms) if block is None else block
     d = d.withColumn("__b", block)
     if order is not None:
         # Materialise the order once, so every window below shares one sort.
@@ -124,13 +142,38 @@ def _prepare(df, keys, block, order, idle_ms, t_ms):
     return d
 
 
-def _summary(d: DataFrame, aggs, idle_ms, with_t: bool) -> DataFrame:
+def _carry_on(s: DataFrame, aggs, before: DataFrame | None, with_t: bool) -> DataFrame:
+    """Put a block for the rows of earlier scans in front of each key's blocks:
+    the last epoch's totals, and how many rows and epochs came before it."""
+    s = s.withColumn("__rows0", F.lit(0).cast("long")).withColumn("__epoch0", F.lit(0).cast("long"))
+    if before is None:
+        return s
+    times = [F.col("__tmax").alias("__tmin"), "__tmax"] if with_t else []
+    return s.unionByName(before.select(
+        "__k", F.lit(None).cast(s.schema["__b"].dataType).alias("__b"), "__n", *times, *[_tmp(i, "tot") for i in range(len(aggs))],
+        (F.col("__rows") - F.col("__n")).alias("__rows0"), (F.col("epoch") - 1).alias("__epoch0")))
+
+
+def _left_over(s: DataFrame, aggs, with_t: bool) -> DataFrame:
+    """Per key: all rows and epochs so far, and the totals of the last epoch."""
+    outs = [F.sum("__n").cast("long").alias("__n"), F.max(F.col("__pos_off") + F.col("__n")).cast("long").alias("__rows")]
+    outs += [F.max("__tmax").alias("__tmax")] if with_t else []
+    for i, a in enumerate(aggs):
+        outs.append(_total(a, F.col(_tmp(i, "tot"))).alias(_tmp(i, "tot")))
+    epochs = s.groupBy("__k", "epoch").agg(*outs)
+    last = F.max_by(F.struct(*[c for c in epochs.columns if c != "__k"]), "epoch")
+    return epochs.groupBy("__k").agg(last.alias("__last")).select("__k", "__last.*")
+
+
+def _summary(d: DataFrame, aggs, idle_ms, with_t: bool, carry: Carry | None = None) -> DataFrame:
     totals = [F.count(F.lit(1)).alias("__n")]
     if with_t:
         totals += [F.min("__t").alias("__tmin"), F.max("__t").alias("__tmax")]
     for i, a in enumerate(aggs):
         totals.append(_total(a, _row_value(a, i)).alias(_tmp(i, "tot")))
     s = d.groupBy("__k", "__b").agg(*totals)
+    if carry is not None:
+        s = _carry_on(s, aggs, carry.before, with_t)
 
     wk = Window.partitionBy("__k").orderBy("__b")
     before_k = wk.rowsBetween(Window.unboundedPreceding, -1)
@@ -147,18 +190,24 @@ def _summary(d: DataFrame, aggs, idle_ms, with_t: bool) -> DataFrame:
           .withColumn("__epos_off", F.coalesce(F.sum("__n").over(we), F.lit(0)).cast("long")))
     for i, a in enumerate(aggs):
         s = s.withColumn(_tmp(i, "off"), _total(a, F.col(_tmp(i, "tot"))).over(we))
+    if carry is not None:
+        whole = Window.partitionBy("__k")
+        s = (s.withColumn("__pos_off", F.col("__pos_off") + F.max("__rows0").over(whole))
+              .withColumn("epoch", F.col("epoch") + F.max("__epoch0").over(whole)))
+        carry.after = _left_over(s, aggs, with_t)
     return s
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], block: Column | None,
                aggs: list[Running], idle_ms: int | None = None,
-               t_ms: Column | None = None) -> DataFrame:
+               t_ms: Column | None = None, carry: Carry | None = None) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``order`` must be ascending and unique within a key up to identical
-    rows. ``block`` must not decrease along ``order`` within a key (it is
-    ignored when ``idle_ms`` is given: blocks are then ``idle_ms`` slices of
-    ``t_ms``, which must not decrease along ``order`` either).
+    rows. Neither ``block`` nor ``t_ms`` may decrease along ``order`` within a
+    key. With ``idle_ms``, a block must span less than that; by default blocks
+    are then ``idle_ms`` slices of ``t_ms``. With ``carry``, the scan
+    goes on from an earlier one over rows that all come before these.
 
     Adds ``position`` (1-based within the key), ``epoch`` (1-based active
     period; always 1 without retention), ``epoch_position`` and one column
@@ -167,7 +216,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colum
     if block is None and idle_ms is None:
         block = F.lit(0).cast("long")
     d = _prepare(df, keys, block, order, idle_ms, t_ms)
-    s = _summary(d, aggs, idle_ms, t_ms is not None)
+    s = _summary(d, aggs, idle_ms, t_ms is not None, carry)
     offsets = s.select("__k", "__b", "epoch", "__pos_off", "__epos_off",
                        *[_tmp(i, "off") for i in range(len(aggs))])
     j = d.join(offsets, on=["__k", "__b"], how="inner")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyline.functions.decode import accepted, decode_key_value, quarantined
 from keyline.functions.text import show_value, tuple_line
 from keyline.operators.joins import latest_value_join, latest_values, match_summary
-from keyline.operators.scan import granule
+from keyline.operators.scan import Carry, granule
 from keyline.sources.lines import read_feed_lines
 
 THIRTY_SECONDS_MS = 30_000
@@ -36,11 +36,11 @@ def feed_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def join_feeds(rows: DataFrame, left_ttl_ms: int | None = THIRTY_SECONDS_MS,
-               right_ttl_ms: int | None = None) -> DataFrame:
+               right_ttl_ms: int | None = None, carry: Carry | None = None) -> DataFrame:
     """Latest-value join of decoded feed lines, in ``line_id`` order."""
     return latest_value_join(rows, "k", [F.col("line_id")], granule(F.col("line_id"), BLOCK_LINES),
                              F.col("v"), F.col("arrived_ms"), left_ttl_ms=left_ttl_ms,
-                             right_ttl_ms=right_ttl_ms)
+                             right_ttl_ms=right_ttl_ms, carry=carry)
 
 
 def record_lines_of(joined: DataFrame) -> DataFrame:

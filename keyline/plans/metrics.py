@@ -9,18 +9,16 @@ changelog lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.decode import accepted, decode_metric_json, quarantined
 from keyline.functions.text import show_value, tuple_line
 from keyline.operators.aggregates import key_stats, running_changelog, running_sum
 from keyline.operators.retention import FIVE_MINUTES_MS, idle_epochs, last_epoch_aggregates
-from keyline.operators.scan import Running, granule
+from keyline.operators.scan import BLOCK_MS, Carry, Running, granule
 from keyline.sources.topics import arrival_order, message_ms, read_topic
 
-# Block width of keyed scans without retention: one minute of message time.
-BLOCK_MS = 60_000
 STATS_COLUMNS = ["key1", "cnt", "val1_sum", "val2_max"]
 
 
@@ -44,12 +42,14 @@ def group_stats_of(rows: DataFrame) -> DataFrame:
                      maxes={"val2_max": F.col("val2")})
 
 
-def group_stats_changelog_of(rows: DataFrame, idle_ms: int | None = FIVE_MINUTES_MS) -> DataFrame:
+def group_stats_changelog_of(rows: DataFrame, idle_ms: int | None = FIVE_MINUTES_MS,
+                             carry: Carry | None = None, block: Column | None = None) -> DataFrame:
     """Group-stats changelog in arrival order, optionally with idle retention."""
+    block = granule(message_ms(), BLOCK_MS) if block is None else block
     return running_changelog(
-        rows, ["key1"], arrival_order(), granule(message_ms(), BLOCK_MS), "cnt",
+        rows, ["key1"], arrival_order(), block, "cnt",
         sums={"val1_sum": F.col("val1")}, maxes={"val2_max": F.col("val2")},
-        idle_ms=idle_ms, t_ms=message_ms())
+        idle_ms=idle_ms, t_ms=message_ms(), carry=carry)
 
 
 def changelog_lines_of(changes: DataFrame) -> DataFrame:

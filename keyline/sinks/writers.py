@@ -7,6 +7,7 @@ hard-coded. Batch tables and streams are both accepted where Spark allows.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +75,9 @@ class InsertSet:
     """Several inserts submitted together, each into its own sink folder.
 
     Query columns map to sink columns by position; a count mismatch is
-    refused before anything runs. Stateless inserts could share one scan;
-    here each insert is its own Spark job within one submission.
+    refused before anything runs. All inserts run at the same time, so the
+    cluster is busy until the last one ends. Sources that several of them read
+    are best persisted by the caller.
     """
 
     root: str
@@ -92,8 +94,11 @@ class InsertSet:
         return f"{self.root}/{sink}"
 
     def execute(self) -> dict[str, str]:
-        for ins in self.inserts:
+        def run(ins: Insert) -> None:
             ins.query.toDF(*ins.sink_columns).write.mode("append").parquet(self.path(ins.sink))
+
+        with ThreadPoolExecutor(max(1, len(self.inserts))) as pool:
+            list(pool.map(run, self.inserts))
         return {ins.sink: self.path(ins.sink) for ins in self.inserts}
 
 

@@ -1,5 +1,5 @@
-"""Streaming runs of the jobs: stop-and-restart replays, update mode, and the
-grouped-insert job.
+"""Streaming runs of the jobs: stop-and-restart replays, live expiry by the
+wall clock, update mode, and the grouped-insert job.
 
 Each job stages its stored input below the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), runs the streaming query with a checkpoint there,
@@ -10,18 +10,21 @@ from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.plans import behavior, feeds, metrics, scores
+from keyline.operators.envelope import BLOCK_OFFSETS
+from keyline.operators.joins import LEFT, RIGHT, connect_sides
+from keyline.operators.retention import FIVE_MINUTES_MS
+from keyline.operators.scan import granule
+from keyline.plans import behavior, feeds, metrics, reports, scores, words
 from keyline.session import new_run_dir
+from keyline.sinks.latest import LatestRows
 from keyline.sinks.writers import run_insert_script
-from keyline.sources.lines import FEED_LINES_SCHEMA, read_lines_stream
+from keyline.sources.lines import FEED_LINES_SCHEMA, TEXT_LINES_SCHEMA, read_lines_stream
 from keyline.sources.topics import message_ms, read_topic_stream
-from keyline.functions.text import show_value, tuple_line
-from keyline.streaming.processors import (group_stats_changelog_stream, latest_value_join_stream,
-                                         score_changelog_stream)
-from keyline.streaming.replay import restart_per_batch, run_until_done, stage_part, stop_and_restart
+from keyline.streaming.carried import CarriedJob
+from keyline.streaming.replay import STOPS, stop_and_restart
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -44,7 +47,7 @@ def group_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return (stream.writeStream.outputMode("complete").foreachBatch(overwrite)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    stop_and_restart(spark, source, message_ms(), input_dir, start)
+    stop_and_restart({input_dir: source}, message_ms(), start)
     return spark.read.parquet(output).select(*metrics.STATS_COLUMNS)
 
 
@@ -63,7 +66,7 @@ def group_stats_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
         return (stream.writeStream.outputMode("update").foreachBatch(append)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    stop_and_restart(spark, source, message_ms(), input_dir, start)
+    stop_and_restart({input_dir: source}, message_ms(), start)
     return spark.read.parquet(output).select("batch_id", *metrics.STATS_COLUMNS)
 
 
@@ -78,100 +81,145 @@ def behavior_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return (rows.writeStream.format("parquet").option("path", output)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    stop_and_restart(spark, source, message_ms(), input_dir, start)
+    stop_and_restart({input_dir: source}, message_ms(), start)
     return spark.read.parquet(output).select(*behavior.INGEST_COLUMNS)
 
 
-def score_changes_stream(messages: DataFrame, idle_ms: int | None = 300_000) -> DataFrame:
-    """Winner changelog of a stream of score messages."""
-    rows = scores.decoded_scores(messages).withColumn("t_ms", message_ms())
-    return score_changelog_stream(rows.select("user_name", "score", "ts", "t_ms", "partition", "offset"), idle_ms)
-
-
-def latest_score_changelog_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-score changelog with five-minute retention, stopped and restarted;
-    winners, last message times and change numbers carry over in the state."""
-    source = scores.score_messages(spark, data_dir)
-    input_dir, checkpoint, output = _dirs(spark, "latest_score_changelog_restart")
+def word_count_stream(spark: SparkSession, data_dir: str, stops: tuple[float, ...] = STOPS) -> DataFrame:
+    """Final count of each word of the live line feed. While the stream runs, only
+    the counts that change go to the sink, where they replace the older ones."""
+    input_dir, checkpoint, output = _dirs(spark, "word_count_stream")
+    sink = LatestRows(output, ["word"])
 
     def start():
-        changes = score_changes_stream(read_topic_stream(spark, input_dir))
-        return (changes.writeStream.format("parquet").option("path", output)
+        counts = words.word_totals_of(read_lines_stream(spark, input_dir, TEXT_LINES_SCHEMA))
+        return (counts.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    restart_per_batch(spark, source, message_ms(), input_dir, start)
-    return spark.read.parquet(output).select("user_name", "change_no", "op", "score", "ts")
+    stop_and_restart({input_dir: words.text_lines(spark, data_dir)}, F.col("line_id"), start, stops)
+    return sink.read(spark)
 
 
-def latest_value_join_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-value join (30 s left expiry) stopped and restarted; each key's
-    latest values and their arrival times carry over in the state."""
-    source = feeds.feed_lines(spark, data_dir)
-    input_dir, checkpoint, output = _dirs(spark, "latest_value_join_restart")
+def hot_items_hourly(spark: SparkSession, data_dir: str, stops: tuple[float, ...] = STOPS) -> DataFrame:
+    """The ten most viewed items of every hour, from the live behavior stream.
+    Hours stay open, so late messages still count in the hour they belong to."""
+    input_dir, checkpoint, output = _dirs(spark, "hot_items_hourly")
+    sink = LatestRows(output, ["hour_start", "item_id"])
 
     def start():
-        rows = feeds.decoded_feeds(read_lines_stream(spark, input_dir, FEED_LINES_SCHEMA))
-        joined = latest_value_join_stream(rows.select("line_id", "side", "k", "v", "arrived_ms"),
-                                          left_ttl_ms=feeds.THIRTY_SECONDS_MS)
-        return (joined.writeStream.format("parquet").option("path", output)
+        views = reports.hourly_views(behavior.behavior_rows_of(read_topic_stream(spark, input_dir)))
+        return (views.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    restart_per_batch(spark, source, F.col("line_id"), input_dir, start)
-    return spark.read.parquet(output).select(*feeds.JOIN_COLUMNS)
+    stop_and_restart({input_dir: behavior.behavior_messages(spark, data_dir)}, message_ms(), start, stops)
+    return reports.hottest(sink.read(spark))
+
+
+def _score_changes(idle_ms: int, block: Column | None = None):
+    return lambda rows, *carry: scores.changes_by_arrival(scores.decoded_scores(rows), idle_ms, carry, block)
+
+
+def _metric_changes(idle_ms: int, block: Column | None = None):
+    return lambda rows, carry: metrics.group_stats_changelog_of(metrics.decoded_metrics(rows), idle_ms, carry, block)
+
+
+def latest_score_changelog_restart(spark: SparkSession, data_dir: str, stops: tuple[float, ...] = STOPS) -> DataFrame:
+    """Latest-score changelog with five-minute retention, stopped and restarted;
+    winners, last message times and change numbers carry over in the state."""
+    run = new_run_dir(spark, "latest_score_changelog_restart")
+    job = CarriedJob(run, _score_changes(FIVE_MINUTES_MS), scans=2)
+    stop_and_restart({f"{run}/input": scores.score_messages(spark, data_dir)}, message_ms(),
+                     lambda: job.start(read_topic_stream(spark, f"{run}/input")), stops)
+    return job.output(spark)
+
+
+def group_stats_changelog_restart(spark: SparkSession, data_dir: str, stops: tuple[float, ...] = STOPS) -> DataFrame:
+    """Group-stats changelog with five-minute retention, stopped and restarted;
+    aggregates, last message times and change numbers carry over in the state."""
+    run = new_run_dir(spark, "group_stats_changelog_restart")
+    job = CarriedJob(run, _metric_changes(FIVE_MINUTES_MS))
+    stop_and_restart({f"{run}/input": metrics.metric_messages(spark, data_dir)}, message_ms(),
+                     lambda: job.start(read_topic_stream(spark, f"{run}/input")), stops)
+    return job.output(spark)
+
+
+def _two_feeds(spark: SparkSession, run: str) -> DataFrame:
+    """Both feeds as one stream of lines; each is a source with its own read position."""
+    left, right = (read_lines_stream(spark, f"{run}/{side}", FEED_LINES_SCHEMA).drop("side") for side in (LEFT, RIGHT))
+    return connect_sides(left, right)
+
+
+def _feeds_by_side(spark: SparkSession, data_dir: str, run: str) -> dict[str, DataFrame]:
+    lines = feeds.feed_lines(spark, data_dir)
+    return {f"{run}/{side}": lines.where(F.col("side") == side) for side in (LEFT, RIGHT)}
+
+
+def _join_lines(left_ttl_ms: int):
+    return lambda lines, carry: feeds.join_feeds(feeds.decoded_feeds(lines), left_ttl_ms, carry=carry).select(*feeds.JOIN_COLUMNS)
+
+
+def latest_value_join_restart(spark: SparkSession, data_dir: str, stops: tuple[float, ...] = STOPS) -> DataFrame:
+    """Latest-value join of two live feeds (30 s left expiry), stopped and restarted;
+    each key's latest values and their arrival times carry over in the state."""
+    run = new_run_dir(spark, "latest_value_join_restart")
+    job = CarriedJob(run, _join_lines(feeds.THIRTY_SECONDS_MS))
+    stop_and_restart(_feeds_by_side(spark, data_dir, run), F.col("line_id"), lambda: job.start(_two_feeds(spark, run)), stops)
+    return job.output(spark)
+
+
+def live_join(spark: SparkSession, run: str, left_ttl_ms: int = feeds.THIRTY_SECONDS_MS) -> tuple[CarriedJob, DataFrame]:
+    """The join as a live job runs it, and its input, the feeds below ``run``.
+
+    A line arrives when the stream reads it. The left value's deadline is kept
+    with it and lies ``left_ttl_ms`` after its own arrival, whatever comes in on
+    the right; a line that arrives later finds no left value.
+    """
+    lines = _two_feeds(spark, run).withColumn("arrived_ms", F.unix_millis(F.current_timestamp()))
+    return CarriedJob(run, _join_lines(left_ttl_ms)), lines
 
 
 def live_join_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The join as a live job runs it: the left value is dropped 30 s after its
-    last arrival by the wall clock (processing-time timeout), and a right line
-    pairs with whatever left value is still held. Feed lines are replayed as
-    one stream."""
-    source = feeds.feed_lines(spark, data_dir)
-    input_dir, checkpoint, output = _dirs(spark, "live_join_processing_time")
-    stage_part(source, input_dir)
+    """Latest-value join whose left value expires 30 s after it arrived by the
+    wall clock. The stored lines are fed in as fast as they can be read."""
+    run = new_run_dir(spark, "live_join_processing_time")
 
     def start():
-        rows = feeds.decoded_feeds(read_lines_stream(spark, input_dir, FEED_LINES_SCHEMA))
-        joined = latest_value_join_stream(rows.select("line_id", "side", "k", "v", "arrived_ms"),
-                                          left_ttl_ms=feeds.THIRTY_SECONDS_MS, wall_clock=True)
-        return (joined.writeStream.format("parquet").option("path", output)
-                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        job, lines = live_join(spark, run)
+        return job.start(lines)
+
+    stop_and_restart(_feeds_by_side(spark, data_dir, run), F.col("line_id"), start)
+    return live_join(spark, run)[0].output(spark)
 
-    run_until_done(start)
-    return spark.read.parquet(output).select(*feeds.JOIN_COLUMNS)
+
+def live_changelog(spark: SparkSession, run: str, name: str, idle_ms: int = FIVE_MINUTES_MS) -> tuple[CarriedJob, DataFrame]:
+    """A changelog (``group_stats`` or ``latest_score``) as a live job runs it, and
+    its input, the topic below ``run``. A key is forgotten once no message of it
+    has been read for ``idle_ms``; its next one starts over with ``+I`` while its
+    change numbers go on."""
+    messages = read_topic_stream(spark, f"{run}/{name}/input").withColumn("timestamp", F.current_timestamp())
+    # All messages of a micro-batch arrive at once, so positions cut them into blocks.
+    block = F.struct(message_ms(), "partition", granule(F.col("offset"), BLOCK_OFFSETS))
+    if name == "group_stats":
+        return CarriedJob(f"{run}/{name}", _metric_changes(idle_ms, block)), messages
+    return CarriedJob(f"{run}/{name}", _score_changes(idle_ms, block), scans=2), messages
 
 
 def wall_clock_idle_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group-stats and latest-score changelogs whose per-key state is dropped
-    after five idle minutes by the wall clock, as live jobs run them. Both
-    topics are replayed as streams; returns both changelogs as printed lines
-    with the job name, key and change number."""
+    """Group-stats and latest-score changelogs whose keys are forgotten after five
+    idle minutes by the wall clock, both as printed lines with the job's name, the
+    key and the change number. The stored messages are fed in as fast as they can be read."""
     run = new_run_dir(spark, "wall_clock_idle_retention")
+    sources = {"group_stats": metrics.metric_messages(spark, data_dir), "latest_score": scores.score_messages(spark, data_dir)}
+    lines = {"group_stats": metrics.changelog_lines_of, "latest_score": scores.changelog_lines_of}
     out = []
-    for job, source, build, key, cols in [
-        ("group_stats", metrics.metric_messages(spark, data_dir),
-         lambda m: group_stats_changelog_stream(
-             metrics.decoded_metrics(m).withColumn("t_ms", message_ms())
-             .select("key1", "val1", "val2", "t_ms", "partition", "offset"), None, 300_000),
-         "key1", ["cnt", "val1_sum", "val2_max"]),
-        ("latest_score", scores.score_messages(spark, data_dir),
-         lambda m: score_changelog_stream(
-             scores.decoded_scores(m).withColumn("t_ms", message_ms())
-             .select("user_name", "score", "ts", "t_ms", "partition", "offset"), None, 300_000),
-         "user_name", ["score", "ts"]),
-    ]:
-        input_dir, checkpoint, output = f"{run}/{job}/input", f"{run}/{job}/checkpoint", f"{run}/{job}/output"
-        stage_part(source, input_dir)
-
-        def start(build=build, input_dir=input_dir, checkpoint=checkpoint, output=output):
-            return (build(read_topic_stream(spark, input_dir)).writeStream.format("parquet")
-                    .option("path", output).option("checkpointLocation", checkpoint)
-                    .trigger(availableNow=True).start())
-
-        run_until_done(start)
-        changes = spark.read.parquet(output)
-        line = tuple_line(show_value(F.col(key)), *[show_value(F.col(c), 6 if c == "val2_max" else None)
-                                                    for c in cols], prefix=F.col("op"))
-        out.append(changes.select(F.lit(job).alias("job"), F.col(key).alias("key"), "change_no", line.alias("line")))
+    for name, source in sources.items():
+        def start():
+            job, messages = live_changelog(spark, run, name)
+            return job.start(messages)
+
+        stop_and_restart({f"{run}/{name}/input": source}, message_ms(), start)
+        changes = live_changelog(spark, run, name)[0].output(spark)
+        out.append(lines[name](changes).toDF("key", "change_no", "line").select(F.lit(name).alias("job"), "key", "change_no", "line"))
     return out[0].unionByName(out[1])
 
 
@@ -182,20 +230,21 @@ STATEMENT_SET_SINKS = {
 }
 
 
-def statement_set_script() -> str:
-    """The grouped-insert script shipped with the package."""
-    return resources.files("keyline.plans").joinpath("statement_set.sql").read_text()
-
-
-def statement_set_job(spark: SparkSession, data_dir: str, script: str | None = None) -> DataFrame:
-    """Run the ingest, latest-score changelog and group-stats changelog inserts
-    of one script together, each into its own sink; returns rows per sink."""
-    # Views the script selects from.
-    behavior.behavior_rows(spark, data_dir).createOrReplaceTempView("behavior_ingest")
-    scores.latest_score_changelog(spark, data_dir).createOrReplaceTempView("latest_score_changes")
-    metrics.group_stats_changelog(spark, data_dir).createOrReplaceTempView("group_stats_changes")
-    _, _, output = _dirs(spark, "statement_set_job")
-    paths = run_insert_script(spark, script or statement_set_script(), STATEMENT_SET_SINKS, output)
+def statement_set_job(spark: SparkSession, data_dir: str, script: str = "statement_set") -> DataFrame:
+    """Run the inserts of a script as one job, each into its own sink; returns the
+    rows per sink. ``script`` names one of the package's SQL files. It can select
+    from the behavior ingest and the latest-score and group-stats changelogs."""
+    text = resources.files("keyline.plans").joinpath(f"{script}.sql").read_text()
+    # Each topic is decoded once, however many scans and inserts read it.
+    decoded = [behavior.behavior_rows(spark, data_dir), scores.decoded_scores(scores.score_messages(spark, data_dir)),
+               metrics.decoded_metrics(metrics.metric_messages(spark, data_dir))]
+    typed, scored, measured = (rows.persist() for rows in decoded)
+    typed.createOrReplaceTempView("behavior_ingest")
+    scores.changes_by_arrival(scored, FIVE_MINUTES_MS).createOrReplaceTempView("latest_score_changes")
+    metrics.group_stats_changelog_of(measured).createOrReplaceTempView("group_stats_changes")
+    paths = run_insert_script(spark, text, STATEMENT_SET_SINKS, new_run_dir(spark, script))
+    for rows in decoded:
+        rows.unpersist()
     counts = [spark.read.parquet(p).select(F.lit(s).alias("sink"), F.count(F.lit(1)).alias("rows"))
               for s, p in paths.items()]
     out = counts[0]

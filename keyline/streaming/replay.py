@@ -1,29 +1,21 @@
-"""Replay a stored table as a stream, with a stop and a restart in between.
+"""Replay a stored table as a stream, with stops and restarts in between.
 
-The table is staged in arrival order as two parts in a shared input folder.
-A streaming query reads the first part, stops, and is started again from its
-checkpoint after the second part has landed; the checkpoint then decides
-which files are new. This is how the jobs prove that read positions and
-per-key state survive a stop. Operators that hold a key's rows of a micro-batch
-in memory are fed in more parts, each with a bounded number of rows.
+The table is staged in arrival order in a shared input folder, a slice at a
+time. After each slice a streaming query reads what is new and stops; the next
+one starts from its checkpoint, which decides which files are new. This is how
+the jobs prove that read positions and per-key state survive a stop. The number
+of slices is fixed, whatever the size of the table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_ROWS = 250_000  # rows of a micro-batch that Python operators are fed
-
-
-def split_point(df: DataFrame, order: Column, share: float = 0.5) -> float:
-    """Approximate ``share`` quantile of the arrival order (one number)."""
-    q = df.select(order.cast("double").alias("o")).approxQuantile("o", [share], 0.001)
-    return q[0] if q else 0.0
+STOPS = (0.5,)  # shares of the input after which a replay stops
 
 
 def stage_part(df: DataFrame, folder: str) -> None:
@@ -43,29 +35,20 @@ def run_until_done(start: Callable[[], StreamingQuery]) -> None:
         raise q.exception()
 
 
-def stop_and_restart(spark: SparkSession, source: DataFrame, order: Column, input_dir: str,
-                     start: Callable[[], StreamingQuery]) -> None:
-    """Stage the first part, run, stop; stage the rest, restart from the checkpoint."""
-    cut = split_point(source, order)
-    stage_part(source.where(order.cast("double") < cut), input_dir)
-    run_until_done(start)
-    stage_part(source.where(~(order.cast("double") < cut)), input_dir)
-    run_until_done(start)
-
+def stop_and_restart(sources: dict[str, DataFrame], order: Column, start: Callable[[], StreamingQuery],
+                     stops: tuple[float, ...] = STOPS) -> None:
+    """Run a query on each slice of its input, stopped and restarted in between.
 
-def restart_per_batch(spark: SparkSession, source: DataFrame, order: Column, input_dir: str,
-                      start: Callable[[], StreamingQuery], batch_rows: int = BATCH_ROWS) -> None:
-    """Stage parts of about ``batch_rows`` rows in arrival order, two at least,
-    and restart from the checkpoint after each, so a micro-batch is one part.
-    Rows that arrived at the same time stay together."""
-    n = max(2, math.ceil(source.count() / batch_rows))
+    ``sources`` maps input folders to the tables that are staged there. All are
+    cut at the same values of ``order``, a number that does not fall with
+    arrival, which are the quantiles ``stops`` of the first table. Rows that
+    arrived at the same time stay together.
+    """
     at = order.cast("double")
-    cuts = source.select(at.alias("o")).approxQuantile("o", [k / n for k in range(1, n)], min(0.001, 0.05 / n))
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= at)) if cuts else F.lit(0)
-    # Written once by part, so that no part needs another scan of the source.
-    parts_dir = f"{input_dir}_parts"
-    source.withColumn("__part", part).repartition(n, "__part").write.partitionBy("__part").parquet(parts_dir)
-    parts = spark.read.schema(source.withColumn("__part", F.lit(0)).schema).parquet(parts_dir)
-    for k in range(n):
-        stage_part(parts.where(F.col("__part") == k).drop("__part"), input_dir)
+    first = next(iter(sources.values()))
+    cuts = [None, *first.select(at.alias("o")).approxQuantile("o", list(stops), 0.001), None]
+    for low, high in zip(cuts, cuts[1:]):
+        for folder, table in sources.items():
+            part = table if low is None else table.where(at >= low)
+            stage_part(part if high is None else part.where(at < high), folder)
         run_until_done(start)

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from collections import Counter
 
-from keyline.plans import behavior, feeds, metrics, scores
-from keyline.streaming import jobs, replay
+import pytest
+
+from keyline.plans import behavior, feeds, metrics, reports, scores, words
+from keyline.session import new_run_dir
+from keyline.sinks.latest import LatestRows
+from keyline.sources.lines import FEED_LINES_SCHEMA
+from keyline.sources.topics import TOPIC_SCHEMA
+from keyline.streaming import jobs
+from keyline.streaming.replay import run_until_done
 
 
 def rows(df):
@@ -20,28 +29,74 @@ def test_behavior_ingest_restart_writes_each_row_once(spark, sf0001):
     assert rows(jobs.behavior_ingest_restart(spark, sf0001)) == rows(behavior.behavior_csv_ingest(spark, sf0001))
 
 
-def test_score_changelog_restart_equals_batch(spark, sf0001):
-    assert rows(jobs.latest_score_changelog_restart(spark, sf0001)) == rows(scores.latest_score_changelog(spark, sf0001))
+STOPS = [(0.5,), (0.2, 0.3, 0.9)]
+
+
+@pytest.mark.parametrize("stops", STOPS)
+@pytest.mark.parametrize("streamed, batch", [
+    (jobs.latest_score_changelog_restart, scores.latest_score_changelog),
+    (jobs.group_stats_changelog_restart, metrics.group_stats_changelog),
+    (jobs.latest_value_join_restart, feeds.latest_value_join_job),
+    (jobs.word_count_stream, words.word_count_totals),
+    (jobs.hot_items_hourly, lambda spark, d: reports.hottest(reports.hourly_views(behavior.behavior_rows(spark, d)))),
+], ids=lambda job: getattr(job, "__name__", ""))
+def test_restarts_equal_batch(spark, sf0001, streamed, batch, stops):
+    assert rows(streamed(spark, sf0001, stops)) == rows(batch(spark, sf0001))
+
+
+def test_repeated_micro_batch_replaces_its_rows(spark, tmp_path):
+    sink = LatestRows(str(tmp_path), ["word"])
+    for batch_id, counts in ((0, [("a", 1), ("b", 1)]), (1, [("a", 2)]), (1, [("a", 3)]), (10, [("c", 1)]), (9, [("c", 7)])):
+        sink(spark.createDataFrame(counts, "word string, cnt long"), batch_id)
+    assert rows(sink.read(spark)) == rows(spark.createDataFrame([("a", 3), ("b", 1), ("c", 1)]))
+
+
+def feed(spark, run, line_id, side, line):
+    spark.createDataFrame([(line_id, side, 0, line)], FEED_LINES_SCHEMA).write.mode("append").parquet(f"{run}/{side}")
+
+
+def test_left_value_expires_by_the_wall_clock(spark):
+    run = new_run_dir(spark, "test_live_join")
+    spark.createDataFrame([], FEED_LINES_SCHEMA).write.parquet(f"{run}/R")
+    read_at = {}
+
+    def arrive(line_id, side, line):
+        feed(spark, run, line_id, side, line)
+        job, lines = jobs.live_join(spark, run, left_ttl_ms=20_000)
+        read_at[line_id] = time.time()
+        run_until_done(lambda: job.start(lines))
+        return job.output(spark)
+
+    arrive(1, "L", "a,l1")
+    arrive(2, "R", "a,r1")  # neither refreshes the left value nor keeps it
+    time.sleep(max(0, read_at[1] + 32 - time.time()))
+    found = {r.line_id: (r.left_val, r.right_val) for r in arrive(3, "R", "a,r2").collect()}
+    assert found == {1: ("l1", None), 2: ("l1", "r1"), 3: (None, "r2")}
 
 
-def test_join_restart_equals_batch(spark, sf0001):
-    assert rows(jobs.latest_value_join_restart(spark, sf0001)) == rows(feeds.latest_value_join_job(spark, sf0001))
+@pytest.mark.parametrize("name, payload", [
+    ("group_stats", '{"key1": "a", "val1": 1}'), ("latest_score", '{"user_name": "a", "score": 1, "ts": %d}')])
+def test_idle_keys_are_forgotten_by_the_wall_clock(spark, name, payload):
+    run = new_run_dir(spark, "test_live_changelog")
 
+    def arrive(offset, idle_ms):
+        value = (payload % offset if "%d" in payload else payload).encode()
+        old = dt.datetime(2020, 1, 1)
+        spark.createDataFrame([(None, value, "t", 0, offset, old, 0)], TOPIC_SCHEMA).write.mode("append").parquet(f"{run}/{name}/input")
+        job, messages = jobs.live_changelog(spark, run, name, idle_ms)
+        run_until_done(lambda: job.start(messages))
+        return sorted((r.change_no, r.op) for r in job.output(spark).collect())
 
-def test_join_replay_bounds_rows_per_micro_batch(spark, sf0001, monkeypatch):
-    source = feeds.feed_lines(spark, sf0001)
-    limit = source.count() // 4 + 1
-    seen = []
+    arrive(1, 600_000)
+    assert arrive(2, 600_000) == [(1, "+I"), (2, "-U"), (3, "+U")]
+    assert arrive(3, 1) == [(1, "+I"), (2, "-U"), (3, "+U"), (4, "+I")]  # one idle millisecond is over
 
-    def run(start):
-        query = start()
-        query.awaitTermination()
-        seen.extend(p.numInputRows for p in query.recentProgress)
 
-    monkeypatch.setattr(replay, "run_until_done", run)
-    monkeypatch.setattr(replay.restart_per_batch, "__defaults__", (limit,))
-    assert rows(jobs.latest_value_join_restart(spark, sf0001)) == rows(feeds.latest_value_join_job(spark, sf0001))
-    assert sum(seen) == source.count() and max(seen) <= 1.1 * limit
+def test_wall_clock_jobs_end(spark, sf0001):
+    assert jobs.live_join_processing_time(spark, sf0001).count() == feeds.latest_value_join_job(spark, sf0001).count()
+    lines = jobs.wall_clock_idle_retention(spark, sf0001)
+    assert lines.where("job = 'group_stats'").count() == metrics.group_stats_changelog_no_retention(spark, sf0001).count()
+    assert lines.where("job = 'latest_score' AND line LIKE '+I(%'").count() == scores.latest_score_per_user(spark, sf0001).count()
 
 
 def test_update_mode_folds_to_snapshot(spark, sf0001):
