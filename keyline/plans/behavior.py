@@ -16,6 +16,8 @@ from keyline.functions.decode import accepted, decode_behavior_csv, quarantined
 from keyline.functions.text import show_value, tuple_line
 from keyline.operators.aggregates import INSERT
 from keyline.operators.ranking import latest_per_key, top_n
+from keyline.session import new_run_dir
+from keyline.sinks.writers import write_lines
 from keyline.sources.topics import message_time_ntz, read_topic
 
 INGEST_COLUMNS = ["user_id", "item_id", "behavior", "ts"]
@@ -58,8 +60,9 @@ def behavior_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavior_print_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingest's rows printed as insert changes."""
-    return print_lines_of(behavior_rows(spark, data_dir))
+    """The ingest's rows printed as insert changes, to a text sink."""
+    lines = print_lines_of(behavior_rows(spark, data_dir))
+    return write_lines(lines, ["partition", "offset"], new_run_dir(spark, "behavior_print_lines"))
 
 
 def behavior_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from keyline.functions.decode import accepted, decode_key_value, quarantined
 from keyline.functions.text import show_value, tuple_line
 from keyline.operators.joins import latest_value_join, latest_values, match_summary
 from keyline.operators.scan import Carry, granule
+from keyline.session import new_run_dir
+from keyline.sinks.writers import write_lines
 from keyline.sources.lines import read_feed_lines
 
 THIRTY_SECONDS_MS = 30_000
@@ -82,8 +84,9 @@ def join_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The join rows printed as tuple lines."""
-    return record_lines_of(latest_value_join_rows(spark, data_dir))
+    """The join rows printed as tuple lines to a text sink, in arrival order."""
+    lines = record_lines_of(latest_value_join_rows(spark, data_dir))
+    return write_lines(lines, ["line_id"], new_run_dir(spark, "join_record_lines"))
 
 
 # Reference SQL (DuckDB over the stored tables), used by the tests.

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from keyline.functions.decode import accepted, decode_metric_json, quarantined
 from keyline.functions.text import show_value, tuple_line
 from keyline.operators.aggregates import key_stats, running_changelog, running_sum
+from keyline.operators.envelope import drop_copies
 from keyline.operators.retention import FIVE_MINUTES_MS, idle_epochs, last_epoch_aggregates
-from keyline.operators.scan import BLOCK_MS, Carry, Running, granule
+from keyline.operators.scan import BLOCK_MS, Carry, Running, granule, keyed_scan
+from keyline.session import new_run_dir
+from keyline.sinks.writers import write_lines
 from keyline.sources.topics import arrival_order, message_ms, read_topic
 
+BLOCK_VALUES = 1 << 16  # width of the blocks that a key's values are counted in
 STATS_COLUMNS = ["key1", "cnt", "val1_sum", "val2_max"]
 
 
@@ -102,9 +106,31 @@ def metric_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("key1", F.col("position").alias("seq_no"), "val1", "running_sum")
 
 
+def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than three quartile ranges below a key's first quartile or
+    above its third, each with its position and the quartiles.
+
+    Quartiles are exact. They come from a running count over each key's distinct
+    values, so a hot key's values never gather in one task.
+    """
+    readings = (drop_copies(decoded_metrics(metric_messages(spark, data_dir))).where(F.col("val1").isNotNull())
+                .select("topic", "partition", "offset", "key1", "val1"))
+    values = readings.groupBy("key1", "val1").agg(F.count(F.lit(1)).alias("n"))
+    seen = keyed_scan(values, ["key1"], [F.col("val1")], granule(F.col("val1"), BLOCK_VALUES), [Running("up_to", "sum", F.col("n"))])
+    total = values.groupBy(F.col("key1").alias("key")).agg(F.sum("n").alias("total"))
+    quartiles = (seen.join(total, F.col("key1").eqNullSafe(F.col("key"))).groupBy("key").agg(
+        F.min(F.when(4 * F.col("up_to") >= F.col("total"), F.col("val1"))).alias("low"),
+        F.min(F.when(4 * F.col("up_to") >= 3 * F.col("total"), F.col("val1"))).alias("high")))
+    low, high, val = (F.col(c).cast("decimal(20,0)") for c in ("low", "high", "val1"))
+    return (readings.join(quartiles, F.col("key1").eqNullSafe(F.col("key")))
+            .where((val < low - 3 * (high - low)) | (val > high + 3 * (high - low)))
+            .select("topic", "partition", "offset", "key1", "val1", "low", "high"))
+
+
 def changelog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retention changelog printed as text lines."""
-    return changelog_lines_of(group_stats_changelog(spark, data_dir))
+    """The retention changelog printed to a text sink, each key's changes in order."""
+    lines = changelog_lines_of(group_stats_changelog(spark, data_dir))
+    return write_lines(lines, ["key1", "change_no"], new_run_dir(spark, "changelog_lines"))
 
 
 # Reference SQL (DuckDB, over the stored tables registered as views under
@@ -181,3 +207,10 @@ GROUP_STATS_CHANGELOG_SQL = f"WITH {METRIC_ROWS_CTE}, {METRIC_EPOCHS_CTE}, {_CHA
 
 GROUP_STATS_CHANGELOG_NO_RETENTION_SQL = (
     f"WITH {METRIC_ROWS_CTE}, {METRIC_EPOCHS_CTE.replace('gap >= 300000', 'FALSE')}, {_CHANGELOG_BODY}")
+
+METRIC_OUTLIERS_SQL = f"""WITH {METRIC_ROWS_CTE},
+readings AS (SELECT DISTINCT "partition", "offset", key1, val1 FROM metric_rows WHERE val1 IS NOT NULL),
+quartiles AS (SELECT key1 AS k, quantile_disc(val1, 0.25) AS low, quantile_disc(val1, 0.75) AS high FROM readings GROUP BY key1)
+SELECT 'metric_json' AS topic, "partition", "offset", key1, val1, low, high
+FROM readings JOIN quartiles ON key1 IS NOT DISTINCT FROM k
+WHERE val1 < low::HUGEINT - 3 * (high::HUGEINT - low) OR val1 > high::HUGEINT + 3 * (high::HUGEINT - low)"""

@@ -3,11 +3,11 @@ and returning users."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.ranking import top_n_per_key
-from keyline.plans.behavior import behavior_rows
+from keyline.plans.behavior import BEHAVIOR_ROWS_CTE, behavior_rows
 
 SALTS = 64  # parts that a hot user's pairs of items are dealt into
 
@@ -104,3 +104,46 @@ def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("users")))
     new = later.where("days_later = 0").select("first_day", F.col("users").alias("new_users"))
     return later.join(new, "first_day").select("first_day", "days_later", "new_users", "users")
+
+
+# Reference SQL (DuckDB over the stored tables), used by the tests.
+
+HOT_ITEMS_HOURLY_SQL = f"""WITH {BEHAVIOR_ROWS_CTE},
+views AS (SELECT date_trunc('hour', ts) AS hour_start, item_id, count(*) AS views
+          FROM behavior_rows WHERE behavior = 'view' GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY views DESC, item_id) AS rank FROM views)
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, item_id, views FROM ranked WHERE rank <= 10"""
+
+PURCHASE_FUNNEL_SQL = f"""WITH {BEHAVIOR_ROWS_CTE},
+v AS (SELECT DISTINCT item_id, user_id FROM behavior_rows WHERE behavior = 'view'),
+c AS (SELECT DISTINCT c.item_id, c.user_id FROM behavior_rows v JOIN behavior_rows c USING (item_id, user_id)
+      WHERE v.behavior = 'view' AND c.behavior = 'cart' AND c.ts > v.ts),
+b AS (SELECT DISTINCT c.item_id, c.user_id
+      FROM behavior_rows v JOIN behavior_rows c USING (item_id, user_id) JOIN behavior_rows b USING (item_id, user_id)
+      WHERE v.behavior = 'view' AND c.behavior = 'cart' AND b.behavior = 'buy' AND c.ts > v.ts AND b.ts > c.ts)
+SELECT item_id, count(*) AS viewed, count(c.user_id) AS carted, count(b.user_id) AS bought
+FROM v LEFT JOIN c USING (item_id, user_id) LEFT JOIN b USING (item_id, user_id) GROUP BY item_id"""
+
+_ALSO_BOUGHT_CTE = f"""{BEHAVIOR_ROWS_CTE},
+bought AS (SELECT DISTINCT user_id, item_id FROM behavior_rows WHERE behavior = 'buy'),
+together AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS users
+             FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+also AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY users DESC, other_item_id) AS rank
+         FROM together QUALIFY rank <= 10)"""
+
+ALSO_BOUGHT_ITEMS_SQL = f"""WITH {_ALSO_BOUGHT_CTE}
+SELECT item_id, CAST(rank AS INTEGER) AS rank, other_item_id, users FROM also"""
+
+RECOMMENDED_ITEMS_SQL = f"""WITH {_ALSO_BOUGHT_CTE},
+offers AS (SELECT user_id, other_item_id AS item_id, CAST(sum(users) AS BIGINT) AS score
+           FROM bought JOIN also USING (item_id) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank
+           FROM offers ANTI JOIN bought USING (user_id, item_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked WHERE rank <= 10"""
+
+RETURNING_USERS_SQL = f"""WITH {BEHAVIOR_ROWS_CTE},
+days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM behavior_rows),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),
+sizes AS (SELECT first_day, count(*) AS new_users FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, any_value(new_users) AS new_users, count(*) AS users
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day"""

@@ -57,10 +57,17 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict,
     df.write.jdbc(url, table, mode="append", properties=properties)
 
 
-def write_lines(df: DataFrame, path: str, order: list[str] | None = None) -> None:
-    """Write the ``line`` column as text files, sorted by ``order`` when given."""
-    out = df.orderBy(*order) if order else df
-    out.select("line").write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, order: list[str], folder: str) -> DataFrame:
+    """Print the ``line`` column as text files below ``folder``/text, and return the
+    rows that were printed.
+
+    File names follow ``order``, and so do the lines of each file. Every task
+    sorts and writes a range of its own.
+    """
+    lines.write.parquet(f"{folder}/rows")  # computed once, for the sort and the caller
+    rows = lines.sparkSession.read.parquet(f"{folder}/rows")
+    rows.orderBy(*order).select("line").write.text(f"{folder}/text")
+    return rows
 
 
 @dataclass
