@@ -76,10 +76,13 @@ def top1_changelog(df: DataFrame, keys: list[str], rank: Column, order: list[Col
     first = F.col("epoch_position") == 1
     old_has = F.col("__old.w.has")
     beats = rank.isNotNull() & (~old_has | (rank > F.col("__old.w.r")))
-    emit = s.where(first | beats).withColumn("__first", first)
+    # Written once, since numbering the changes reads them twice.
+    places = [f"__o{i}" for i in range(len(order))]
+    emit = s.where(first | beats).select(
+        *keys, *payload, "__old", first.alias("__first"), *[o.alias(p) for o, p in zip(order, places)], block.alias("__block")).checkpoint()
     # Changes per emitting row: one for a new period, two for a replacement.
     per_row = F.when(F.col("__first"), F.lit(1)).otherwise(F.lit(2))
-    e = keyed_scan(emit.drop("position", "epoch", "epoch_position"), keys, order, block,
+    e = keyed_scan(emit, keys, [F.col(p) for p in places], F.col("__block"),
                    [Running("__chg", "sum", per_row)], carry=carry and carry[1])
 
     def change(op: str, no: Column, src: str | None) -> Column:
