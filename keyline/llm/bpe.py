@@ -23,7 +23,7 @@ from keyline.llm.rowwise import row_function
 
 TEXT_PIECE_CHARS = 1 << 16
 WORD_PIECE_CHARS = 1 << 12
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 PUNCTUATION = string.punctuation.replace("'", "")
 FIRST_WINDOW = 64
 AGREE = 8

@@ -173,21 +173,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("leader", "group").applyInArrow(lambda g: _confirm_leader(g, percent), "a bigint, b bigint").checkpoint())
     reached = connected_components(links)
 
-    # Bands whose members are still apart tie them into clusters, in which each
-    # component is compared with the others.
+    # Where members of a band are still apart, each component is compared with
+    # the others among all that were compared with the same leader.
     placed = (met.join(reached, met["member"] == reached["node"], "left")
-              .select("band", "leader", "member", F.coalesce("component", "member").alias("own")))
+              .select("band", F.col("leader").alias("cluster"), "member", F.coalesce("component", "member").alias("own")))
     apart = placed.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("band")
-    rest = placed.join(apart, "band").select("leader", "member", "own").distinct().checkpoint()
-    tied = connected_components(rest.select(F.col("leader").alias("a"), F.col("member").alias("b")))
-    clusters = (rest.select("member", "own").distinct().join(tied, F.col("member") == tied["node"], "left")
-                .select("member", "own", F.coalesce("component", "member").alias("cluster")).checkpoint())
+    clusters = placed.join(apart, "band").select("cluster", "member", "own").distinct().checkpoint()
     near = compare_in_blocks(clusters, traits.drop("n"), SIGNATURE_GROUP, lambda b: _near_others(b, percent), "node bigint").distinct().checkpoint()
     sizes = near.join(traits, "node").select("node", F.col("n").alias("weight"), "signature")
     weighed = clusters.join(sizes, clusters["member"] == sizes["node"]).select("member", "own", "cluster", "weight")
     late = compare_in_blocks(weighed, sets_of(near).join(sizes.drop("weight"), "node"), SET_GROUP,
                              lambda b: _link_others(b, percent), "a bigint, b bigint")
-    components = connected_components(links.union(late))
+    components = connected_components(reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
     whole = first.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = whole.groupBy("component").agg(F.min("first").alias("component_id"))

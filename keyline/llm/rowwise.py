@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+SLICE_ROWS = 500
+
 
 def show_package_to_tasks() -> None:
     """Let tasks on this machine import the package from where it was imported
@@ -39,8 +41,7 @@ def row_function(fn: Callable, returns: str) -> Callable:
     arrow_type = to_arrow_type(result)
     names = result.fieldNames() if isinstance(result, StructType) else None
 
-    def run(*columns: pa.Array) -> pa.Array:
-        rows = [fn(*row) for row in zip(*(c.to_pylist() for c in columns))]
+    def convert(rows: list) -> pa.Array:
         if names is None:
             return pa.array(rows, arrow_type)
         fields = list(zip(*rows)) or [()] * len(names)
@@ -48,4 +49,9 @@ def row_function(fn: Callable, returns: str) -> Callable:
             [pa.array(v, arrow_type.field(i).type) for i, v in enumerate(fields)],
             fields=[arrow_type.field(i) for i in range(len(names))])
 
+    def run(*columns: pa.Array) -> pa.Array:
+        # Python objects of long texts take much memory, so few rows are held as such.
+        slices = ([c.slice(k, SLICE_ROWS).to_pylist() for c in columns] for k in range(0, max(1, len(columns[0])), SLICE_ROWS))
+        return pa.concat_arrays([convert([fn(*row) for row in zip(*values)]) for values in slices])
+
     return F.arrow_udf(run, result)
