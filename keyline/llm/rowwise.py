@@ -50,6 +50,8 @@ def row_function(fn: Callable, returns: str) -> Callable:
             fields=[arrow_type.field(i) for i in range(len(names))])
 
     def run(*columns: pa.Array) -> pa.Array:
+        # Workers live on through many batches and stages; what Arrow freed goes back.
+        pa.default_memory_pool().release_unused()
         # Python objects of long texts take much memory, so few rows are held as such.
         slices = ([c.slice(k, SLICE_ROWS).to_pylist() for c in columns] for k in range(0, max(1, len(columns[0])), SLICE_ROWS))
         return pa.concat_arrays([convert([fn(*row) for row in zip(*values)]) for values in slices])
