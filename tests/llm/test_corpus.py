@@ -239,3 +239,17 @@ def test_empty_tables(empty):
                    quality_rules.judge_documents(empty), secret_scan.find_secrets(empty),
                    licenses.find_licences(empty, path_col="source")):
         assert result.count() == 0
+
+
+def test_words_made_to_have_equal_weighted_sums(spark):
+    # Thue-Morse words cancel out in sums of powers modulo 2**64.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    found = shingle_join.similar_documents(spark.createDataFrame(list(enumerate(words)), "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(0, 0), (1, 1)}
+
+
+def test_quality_keeps_a_column_named_lost(spark):
+    rows = [(1, sentence(random.Random(1), 30), "h", "mine")]
+    row = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id int, text string, source string, lost string")).first()
+    assert row.lost == "mine" and row.kept
