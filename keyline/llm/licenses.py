@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # Usual statements of common licences.
 TEMPLATES = [
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -33,7 +34,8 @@ GNU_HEADER = ("This {} is free software; you can redistribute it and/or modify i
               "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
               "option) any later version.")
 HEADERS = [(f"{name}-{version}", GNU_HEADER.format(what, kind, version.removesuffix(".0")))
-           for name, what, kind, versions in [("GPL", "program", "", ("1.0", "2.0", "3.0")),
+           for name, what, kind, versions in [("AGPL", "program", "Affero", ("3.0",)),
+                                              ("GPL", "program", "", ("1.0", "2.0", "3.0")),
                                               ("LGPL", "library", "Lesser", ("2.1", "3.0"))]
            for version in versions] + [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
@@ -46,10 +48,17 @@ HEADERS = [(f"{name}-{version}", GNU_HEADER.format(what, kind, version.removesuf
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
             "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
 ]
+# Lines that state a licence by its SPDX identifier.
+SPDX_NAMES = ["Apache-2.0", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "MIT", "MPL-1.1", "MPL-2.0"]
+SPDX_GNU_NAMES = ["AGPL-3.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0"]
+SPDX_LINES = [(name, f"SPDX-License-Identifier: {name}{ending}")
+              for names, endings in [(SPDX_NAMES, [""]), (SPDX_GNU_NAMES, ["", "-only", "-or-later"])]
+              for name in names for ending in endings]
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|permission|permitted"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice)"
-
-
+# From "not licensed" to the end of the sentence or paragraph.
+DENIAL = (r"(?is)\bnot[^\p{L}\p{N}]+(?:\p{L}+[^\p{L}\p{N}]+)?licen[cs]ed\b"
+          r".*?(?=[.;]\s|\n[^\p{L}\p{N}\n]*\n|\z)")
 NO_WORDS = r"\n(?:[^\p{L}\p{N}\n]*\n)+"  # lines between paragraphs, bare comment marks included
 
 
@@ -73,7 +82,7 @@ def match_templates(pieces: DataFrame, min_cosine: float) -> DataFrame:
     distinct text that is close enough to one. ``pieces`` has ``piece``, the
     digest of a text, and ``text``."""
     templates = pieces.sparkSession.createDataFrame(
-        [(i, *t) for i, t in enumerate(TEMPLATES + HEADERS + full_texts())], "template int, licence string, text string"
+        [(i, *t) for i, t in enumerate(TEMPLATES + HEADERS + SPDX_LINES + full_texts())], "template int, licence string, text string"
     ).withColumn("piece", digest(F.col("text")))
     counted = (pieces.select("piece", "text").union(templates.select("piece", "text")).dropDuplicates(["piece"])
                .select("piece", F.explode(terms(F.col("text"))).alias("term")).groupBy("piece", "term").count().checkpoint())
@@ -99,14 +108,16 @@ def find_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     licence file's is that of its whole text, if close enough. Only licence files
     (LICENSE, COPYING, NOTICE and the like) speak for their directory and all
     below it; the best match wins where a directory has several. The root
-    directory is the empty path. Files with neither have a null licence. Rows
-    that repeat a path are one file; rows without a path are left out.
+    directory is the empty path. Files with neither have a null licence, and a
+    null text states none. What a text says it is "not licensed" under does not
+    count. Rows that repeat a path are one file; rows without a path are left out.
     """
     rows = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     parts = F.split("path", "/")
     is_licence_file = F.element_at(parts, -1).rlike(LICENCE_FILE)
     whole = F.filter(F.array("text"), lambda t: is_licence_file)
-    inner = F.filter(F.array_union(F.split("text", NO_WORDS), F.split("text", "\n")), lambda t: t.rlike(SPEAKS_OF_LICENCE))
+    stated = F.regexp_replace("text", DENIAL, "")
+    inner = F.filter(F.array_union(F.split(stated, NO_WORDS), F.split(stated, "\n")), lambda t: t.rlike(SPEAKS_OF_LICENCE))
     pieces = (rows.where(F.col("text").rlike(SPEAKS_OF_LICENCE))
               .select("path", F.inline(F.concat(
                   F.transform(whole, lambda t: F.struct(F.lit(True).alias("whole"), t.alias("text"))),

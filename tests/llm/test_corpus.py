@@ -234,6 +234,18 @@ def test_wrapped_licence_texts(spark):
     assert found == {path: path.split("/")[0] for path in found}
 
 
+def test_licence_identifiers_and_denials(spark):
+    header = textwrap.fill(licenses.GNU_HEADER.format("program", "Affero", "3"), 60)
+    rows = {"# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0", "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+            "/* SPDX-License-Identifier: LGPL-2.1+ */": "LGPL-2.1", "# Copyright A. Nobody\n# SPDX-License-Identifier: MIT\n": "MIT",
+            header: "AGPL-3.0", header.replace(" Affero", ""): "GPL-3.0", "# SPDX-License-Identifier: LicenseRef-Own": None,
+            "This file is not licensed under the MIT License": None, "# This file is not\n# licensed under the MIT License.": None,
+            "Not licensed under the GPL. Released under the MIT License.": "MIT"}
+    files = spark.createDataFrame([(f"{i}/a.c", t) for i, t in enumerate(rows)], "path string, text string")
+    found = {int(r.path.split("/")[0]): r.licence for r in licenses.find_licences(files).collect()}
+    assert [found[i] for i in range(len(rows))] == list(rows.values())
+
+
 def test_empty_tables(empty):
     for result in (line_dedup.drop_shared_lines(empty), repeats.cut_repeats(empty), shingle_join.similar_documents(empty),
                    quality_rules.judge_documents(empty), secret_scan.find_secrets(empty),
