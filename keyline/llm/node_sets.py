@@ -36,16 +36,17 @@ def sets_of(docs: DataFrame, id_col: str, text_col: str, wanted: DataFrame,
     with the id of a document (``first``) that has this set."""
     bits = docs.sparkSession.sparkContext.broadcast(id_filter(wanted, "first"))
 
-    def full(text: str | None, cell: int | None) -> tuple[int | None, bytes | None]:
+    def full(text: str | None, cell: int | None) -> list[dict]:
         if cell is None or not bits.value[cell >> 3] >> (cell & 7) & 1:
-            return None, None
+            return []
         found = shingles(text)
-        return node_of(found), found.tobytes()
+        return [{"found": node_of(found), "shingles": found.tobytes()}]
 
+    # A list of one or none, as a filter on the result would make Spark run the
+    # function twice, each time in a Python worker of its own.
     found = (docs.where(F.col(id_col).isNotNull())
-             .select(F.col(id_col).alias("id"), row_function(full, "struct<found: bigint, shingles: binary>")(
-                 F.col(text_col), _cell(F.col(id_col))).alias("s"))
-             .select("id", "s.*").where("found IS NOT NULL"))
+             .select(F.col(id_col).alias("id"), F.inline(row_function(
+                 full, "array<struct<found: bigint, shingles: binary>>")(F.col(text_col), _cell(F.col(id_col))))))
     # Rows that repeat an id may have other texts.
     return (found.join(wanted, (found["id"] == wanted["first"]) & (found["found"] == wanted["node"]))
             .select("node", "shingles").dropDuplicates(["node"]))

@@ -12,8 +12,8 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from keyline.llm import (bpe, decontaminate, licenses, line_dedup, quality_rules, repeats, secret_scan, sharding,
-                         shingle_join, toxicity)
+from keyline.llm import (bpe, decontaminate, licenses, line_dedup, node_sets, quality_rules, repeats, secret_scan,
+                         sharding, shingle_join, toxicity)
 
 WORDS = "the of and shore lantern copper willow ridge seven harbour quiet amber falcon stone river".split()
 SCHEMA = "doc_id bigint, text string, source string, doc string, line string, n string"
@@ -85,6 +85,20 @@ def test_similar_documents_match_all_pairs(docs, texts, words, percent, group, m
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_sets_are_made_once_for_each_wanted_document(spark, docs, texts):
+    made = spark.sparkContext.accumulator(0)
+
+    def shingles(text: str | None) -> np.ndarray:
+        made.add(1)
+        return shingle_join.shingles(text, 3)
+
+    sets = {i: shingle_join.shingles(texts[i], 3) for i in (3, 7, 8)}
+    wanted = spark.createDataFrame([(shingle_join.node_of(s), i) for i, s in sets.items()], "node bigint, first bigint")
+    found = node_sets.sets_of(docs, "doc_id", "text", wanted, shingles, shingle_join.node_of).collect()
+    assert {r.node: bytes(r.shingles) for r in found} == {shingle_join.node_of(s): s.tobytes() for s in sets.values()}
+    assert made.value == len(sets)
+
+
 def test_similar_sets_are_never_ruled_out():
     rnd = np.random.default_rng(4)
     for n in (9, 60, 127, 128, 700, 5000):
