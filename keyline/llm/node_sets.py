@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.llm.rowwise import row_function
+from keyline.session import for_one_action
 
 FILTER_BITS = 1 << 25
 ROW_BITS = 1 << 15  # of a bitmap that Spark aggregates
@@ -23,7 +24,7 @@ def id_filter(ids: DataFrame, column: str) -> np.ndarray:
     an id, but the more there are, the more others it lets through."""
     cells = ids.select(_cell(F.col(column)).alias("cell"))
     rows = (cells.groupBy(F.expr(f"cell div {ROW_BITS}").alias("row"))
-            .agg(F.bitmap_construct_agg(F.col("cell") % ROW_BITS).alias("bits")).collect())
+            .agg(F.bitmap_construct_agg(F.col("cell") % ROW_BITS).alias("bits")).transform(for_one_action).collect())
     bits = np.zeros((FILTER_BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
     for row, found in rows:
         bits[row] = np.frombuffer(found, np.uint8)

@@ -25,6 +25,7 @@ from keyline.llm import node_sets
 from keyline.llm.components import connected_components
 from keyline.llm.rolling import mix, sequence_hashes, word_hashes
 from keyline.llm.rowwise import row_function
+from keyline.session import checkpointed
 
 SPARE = 5  # one part more for each five needed, so that as many common ones can be left out
 GROUP = 500  # sets searched through at once
@@ -305,7 +306,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     rows = (docs.select(F.col(id_col).alias("id"), row_function(
         scan, "struct<n: bigint, node: bigint, sketch: binary, spared: array<int>>")(F.col(text_col)).alias("s"))
-        .select("id", "s.*").checkpoint())
+        .select("id", "s.*").transform(checkpointed))
     nodes = rows.where(F.col("node").isNotNull() & F.col("id").isNotNull())
     first = nodes.groupBy("node").agg(F.min("id").alias("first"))
 
@@ -318,8 +319,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select(F.pmod(F.xxhash64(id_col), F.lit(256)).alias("salt"), hashed(F.col(text_col)).alias("s"))
              .select(F.explode("s.parts").alias("part"), "s.node", "salt")
              .sort("part", "node", "salt").select("part", "node")
-             .mapInArrow(_repeated_parts, "part bigint, node bigint").checkpoint())
-    sketches = nodes.select("node", "n", "sketch", "spared").dropDuplicates(["node"]).checkpoint()
+             .mapInArrow(_repeated_parts, "part bigint, node bigint").transform(checkpointed))
+    sketches = nodes.select("node", "n", "sketch", "spared").dropDuplicates(["node"]).transform(checkpointed)
 
     # Each node leaves out the most common parts that it can spare. These are
     # mostly from passages that many documents share.
@@ -328,21 +329,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     use = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = (parts.distinct().join(use, "part").withColumn("rank", F.row_number().over(by_use))
              .join(sketches.select("node", "spared"), "node").where(F.col("rank") > F.get("spared", odd.cast("int")))
-             .select("part", "node").checkpoint())
+             .select("part", "node").transform(checkpointed))
     sketches = sketches.drop("spared")
 
     # All members of a part are first compared with one of them: the one whose
     # parts are the most common, as most copies are close to it.
     common = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     weights = parts.join(common, "part").groupBy("node").agg(F.sum("n").alias("weight"))
-    weighted = parts.join(weights, "node").checkpoint()
+    weighted = parts.join(weights, "node").transform(checkpointed)
     shared = (weighted.groupBy("part").agg(F.max(F.struct("weight", "node"))["node"].alias("query"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("part", "query"))
-    met = weighted.join(shared, "part").select("part", "query", F.col("node").alias("member")).distinct().checkpoint()
+    met = weighted.join(shared, "part").select("part", "query", F.col("node").alias("member")).distinct().transform(checkpointed)
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        wanted = wanted.join(first, "node").checkpoint()
-        return node_sets.sets_of(docs, id_col, text_col, wanted, lambda t: shingles(t, words), node_of).checkpoint()
+        wanted = wanted.join(first, "node").transform(checkpointed)
+        return node_sets.sets_of(docs, id_col, text_col, wanted, lambda t: shingles(t, words), node_of).transform(checkpointed)
 
     def may_match(n: int, bits: bytes, other_n: int, other_bits: bytes) -> bool:
         return len(Sketches([n], [bits]).near(other_n, other_bits, percent)) > 0
@@ -352,9 +353,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .join(sketches.withColumnRenamed("node", "member"), "member").join(of_query, "query")
              .where(100 * F.least("n", "query_n") >= percent * F.greatest("n", "query_n"))
              .where(row_function(may_match, "boolean")("n", "sketch", "query_n", "query_sketch"))
-             .select("query", "member").checkpoint())
+             .select("query", "member").transform(checkpointed))
     paired = pairs.select(F.explode(F.array("query", "member")).alias("node")).distinct()
-    links = search(pairs, sets_of(paired), percent).checkpoint()
+    links = search(pairs, sets_of(paired), percent).transform(checkpointed)
     reached = connected_components(links)
 
     # Parts whose members are still apart tie them into clusters, in which
@@ -363,12 +364,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .select("part", "query", "member", F.coalesce("component", "member").alias("component")))
     apart = (placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where(F.col("low") != F.col("high")).select("part"))
-    rest = placed.join(apart, "part").select("query", "member", "component").distinct().checkpoint()
+    rest = placed.join(apart, "part").select("query", "member", "component").distinct().transform(checkpointed)
     tied = connected_components(rest.select(F.col("query").alias("a"), F.col("member").alias("b")))
     clusters = (rest.select("member", F.col("component").alias("own")).distinct()
                 .join(tied, F.col("member") == tied["node"], "left")
-                .select("member", "own", F.coalesce("component", "member").alias("cluster")).checkpoint())
-    near = compare_in_blocks(clusters, sketches, SKETCH_GROUP, lambda b: _near_others(b, percent), "node bigint").distinct().checkpoint()
+                .select("member", "own", F.coalesce("component", "member").alias("cluster")).transform(checkpointed))
+    near = compare_in_blocks(clusters, sketches, SKETCH_GROUP, lambda b: _near_others(b, percent), "node bigint").distinct().transform(checkpointed)
     late = compare_in_blocks(clusters.join(near, clusters["member"] == near["node"], "left_semi"), sets_of(near), GROUP,
                              lambda b: _join_components(b, percent), "a bigint, b bigint")
     components = connected_components(links.union(late))

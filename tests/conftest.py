@@ -15,7 +15,8 @@ from keyline.session import build_session, set_checkpoint_dir_if_unset
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "keyline-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[4]", "keyline-tests", {
+        "spark.sql.shuffle.partitions": "8", "spark.local.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     set_checkpoint_dir_if_unset(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session

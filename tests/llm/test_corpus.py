@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from keyline.llm import (bpe, decontaminate, licenses, line_dedup, node_sets, quality_rules, repeats, secret_scan,
-                         sharding, shingle_join, toxicity)
+from keyline.llm import (bpe, components, decontaminate, licenses, line_dedup, node_sets, quality_rules, repeats,
+                         secret_scan, sharding, shingle_join, toxicity)
 
 WORDS = "the of and shore lantern copper willow ridge seven harbour quiet amber falcon stone river".split()
 SCHEMA = "doc_id bigint, text string, source string, doc string, line string, n string"
@@ -99,6 +101,22 @@ def test_sets_are_made_once_for_each_wanted_document(spark, docs, texts):
     assert made.value == len(sets)
 
 
+def test_components_leave_no_shuffle_files(spark):
+    def shuffled() -> set[Path]:
+        return set(Path(spark.sparkContext.getConf().get("spark.local.dir", "/tmp")).glob("blockmgr-*/*/shuffle_*"))
+
+    held = spark.range(100).repartition(2)
+    held.collect()
+    before = shuffled()
+    assert before
+    found = components.connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 41)}
+    until = time.time() + 20  # Spark removes files in the background
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_similar_sets_are_never_ruled_out():
     rnd = np.random.default_rng(4)
     for n in (9, 60, 127, 128, 700, 5000):
