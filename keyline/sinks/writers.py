statement_set_job: read each topic once and count rows while writing

Symptom: the job read its input several times. Score and metric messages were decoded twice each, and all written sinks were read again to count their rows.
Evidence: 9,632,653 rows read for topics of 4,015,881 messages; 821 JVM CPU seconds a GB. Two stages over the same topic ran at once, before either had stored what it decoded.
Fix: store the decoded score and metric rows before the changelogs start, count each sink's rows during its write, and no longer store the behavior rows, which one insert reads once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1016 -> 727 s, shuffle 2.62 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.81 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4246 -> 2391 s, shuffle 15.92 -> 6.20 GB, spill 0.04 -> 0.00 GB, read 24.30 -> 16.86 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 961 -> 714 s, shuffle 2.62 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.81 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -10,7 +10,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -100,13 +100,20 @@ class InsertSet:
     def path(self, sink: str) -> str:
         return f"{self.root}/{sink}"
 
-    def execute(self) -> dict[str, str]:
-        def run(ins: Insert) -> None:
-            ins.query.toDF(*ins.sink_columns).write.mode("append").parquet(self.path(ins.sink))
+    def execute(self) -> dict[str, int]:
+        """Run all inserts; returns how many rows each sink received, counted
+        while they are written."""
+        def run(ins: Insert) -> int:
+            written = Observation()
+            rows = ins.query.toDF(*ins.sink_columns).observe(written, F.count(F.lit(1)).alias("rows"))
+            rows.write.mode("append").parquet(self.path(ins.sink))
+            return written.get["rows"]
 
+        received = dict.fromkeys((ins.sink for ins in self.inserts), 0)
         with ThreadPoolExecutor(max(1, len(self.inserts))) as pool:
-            list(pool.map(run, self.inserts))
-        return {ins.sink: self.path(ins.sink) for ins in self.inserts}
+            for ins, rows in zip(self.inserts, pool.map(run, self.inserts)):
+                received[ins.sink] += rows
+        return received
 
 
 # What a semicolon may stand in without ending a statement, then comments.
@@ -122,8 +129,9 @@ def script_statements(text: str) -> list[str]:
     return [s for statement in "".join(parts).split("\0") if (s := statement.strip())]
 
 
-def run_insert_script(spark: SparkSession, text: str, sinks: dict[str, list[str]], root: str) -> dict[str, str]:
-    """Run every ``INSERT INTO sink SELECT ...`` of a script as one submission.
+def run_insert_script(spark: SparkSession, text: str, sinks: dict[str, list[str]], root: str) -> dict[str, int]:
+    """Run every ``INSERT INTO sink SELECT ...`` of a script as one submission;
+    returns the rows per sink.
 
     Other statements (views, settings) run first through Spark SQL; each
     insert's ``SELECT`` is planned by Spark SQL and bound to the declared

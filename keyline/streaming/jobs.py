@@ -235,19 +235,16 @@ def statement_set_job(spark: SparkSession, data_dir: str, script: str = "stateme
     rows per sink. ``script`` names one of the package's SQL files. It can select
     from the behavior ingest and the latest-score and group-stats changelogs."""
     text = resources.files("keyline.plans").joinpath(f"{script}.sql").read_text()
-    # Each topic is decoded once, however many scans and inserts read it.
-    decoded = [behavior.behavior_rows(spark, data_dir), scores.decoded_scores(scores.score_messages(spark, data_dir)),
-               metrics.decoded_metrics(metrics.metric_messages(spark, data_dir))]
-    typed, scored, measured = (rows.persist() for rows in decoded)
-    typed.createOrReplaceTempView("behavior_ingest")
+    behavior.behavior_rows(spark, data_dir).createOrReplaceTempView("behavior_ingest")
+    # The changelogs read their topics several times at once. Tasks that run at the
+    # same time would each decode what is not stored yet, so it is stored first.
+    scored = scores.decoded_scores(scores.score_messages(spark, data_dir)).persist()
+    measured = metrics.decoded_metrics(metrics.metric_messages(spark, data_dir)).persist()
+    for rows in (scored, measured):
+        rows.count()
     scores.changes_by_arrival(scored, FIVE_MINUTES_MS).createOrReplaceTempView("latest_score_changes")
     metrics.group_stats_changelog_of(measured).createOrReplaceTempView("group_stats_changes")
-    paths = run_insert_script(spark, text, STATEMENT_SET_SINKS, new_run_dir(spark, script))
-    for rows in decoded:
+    received = run_insert_script(spark, text, STATEMENT_SET_SINKS, new_run_dir(spark, script))
+    for rows in (scored, measured):
         rows.unpersist()
-    counts = [spark.read.parquet(p).select(F.lit(s).alias("sink"), F.count(F.lit(1)).alias("rows"))
-              for s, p in paths.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(list(received.items()), "sink string, rows bigint")

@@ -11,6 +11,7 @@ import pytest
 from keyline.plans import behavior, feeds, metrics, reports, scores, words
 from keyline.session import new_run_dir
 from keyline.sinks.latest import LatestRows
+from keyline.sinks.writers import run_insert_script
 from keyline.sources.lines import FEED_LINES_SCHEMA
 from keyline.sources.topics import TOPIC_SCHEMA
 from keyline.streaming import jobs
@@ -115,3 +116,13 @@ def test_statement_set_counts_match_single_jobs(spark, sf0001):
         "metric_changes": metrics.group_stats_changelog(spark, sf0001).count(),
     }
 
+
+def test_statement_set_counts_rows_while_writing(spark, sf0001):
+    assert jobs.statement_set_job(spark, sf0001).inputFiles() == []  # no sink is read again
+
+
+def test_inserts_count_the_rows_of_each_sink(spark, tmp_path):
+    script = """INSERT INTO a SELECT id FROM range(3); INSERT INTO b SELECT id FROM range(5) WHERE id > 9; INSERT INTO c SELECT id FROM range(0)"""
+    received = run_insert_script(spark, script, {"a": ["x"], "b": ["x"], "c": ["x"]}, str(tmp_path))
+    assert received == {"a": 3, "b": 0, "c": 0}
+    assert spark.read.parquet(f"{tmp_path}/a").count() == 3
