latest_score_changelog_no_retention: shuffle rows once, cut only crowded keys into blocks

Symptom: the changelog wrote 135 MB of shuffle for 12 MB of score messages and decoded each message twice.
Evidence: the plan had 8 exchanges. Nearly every message was alone in its one-second block (492,671 blocks for 499,909 messages), so block totals were as large as the rows and were shuffled three times, in each of two scans.
Fix: write the decoded rows once, count them per user, and scan only users with more than 16,384 messages in blocks. All messages of any other user go to one task in a single shuffle. The list of crowded users that is broadcast holds at most 65,536, however large the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 530 -> 320 s, shuffle 1.63 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 285 -> 104 MB; at 6 GB of input CPU 1676 -> 879 s, shuffle 10.01 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.70 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 352 -> 268 MB; with hot keys, at 1 GB of input CPU 512 -> 338 s, shuffle 1.63 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 285 -> 104 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.aggregates import INSERT, REPLACE, RETRACT
-from keyline.operators.scan import Carry, Running, keyed_scan
+from keyline.operators.scan import Carry, Running, keyed_scan, split_crowded
 
 
 def _neg(c: Column) -> Column:
@@ -66,10 +66,47 @@ def top1_changelog(df: DataFrame, keys: list[str], rank: Column, order: list[Col
     winner (greater rank, or a non-null rank over a null one) emits ``-U``
     with the old winner's payload, then ``+U`` with its own; other rows emit
     nothing. With ``idle_ms`` a key idle that long starts over. ``carry`` holds what
-    either scan carries over between calls on consecutive rows. Returns
-    ``keys``, ``change_no`` (1-based among the key's changes), ``op`` and
-    ``payload``.
+    either scan carries over between calls on consecutive rows. Rows without a
+    ``block`` are left out. Returns ``keys``, ``change_no`` (1-based among the key's
+    changes), ``op`` and ``payload``.
+
+    Without ``idle_ms`` and ``carry``, only crowded keys are scanned in blocks. All rows
+    of any other key fit one task, which needs a single shuffle and no block totals.
     """
+    if carry is not None or idle_ms is not None:
+        return _changes_by_block(df, keys, rank, order, block, payload, idle_ms, t_ms, carry)
+    places = [f"__o{i}" for i in range(len(order))]
+    # Written once, since counting the keys' rows and each kind of scan read them.
+    rows = df.where(block.isNotNull()).select(
+        *keys, *payload, rank.alias("__rank"), *[o.alias(p) for o, p in zip(order, places)], block.alias("__block")).checkpoint()
+    rest, crowded = split_crowded(rows, keys)
+    changes = _changes_by_key(rest, keys, places, payload)
+    if crowded is None:
+        return changes
+    return changes.unionByName(_changes_by_block(
+        crowded, keys, F.col("__rank"), [F.col(p) for p in places], F.col("__block"), payload))
+
+
+def _changes_by_key(rows: DataFrame, keys: list[str], places: list[str], payload: list[str]) -> DataFrame:
+    """The changelog of keys whose rows fit one task."""
+    in_order = Window.partitionBy(*keys).orderBy(*places)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rank, best = F.col("__rank"), F.col("__best")
+    beats = rank.isNotNull() & (best.isNull() | (rank > best))
+    emit = (rows.withColumn("__first", F.row_number().over(in_order) == 1)
+            .withColumn("__best", F.max(rank).over(earlier))
+            .where(F.col("__first") | beats))
+    # The winner that a row replaces is the one emitted before it.
+    return _changes(emit.withColumn("__old", F.lag(F.struct(*payload)).over(in_order))
+                    .withColumn("__chg", F.sum(_changes_per_row()).over(so_far)), keys, payload)
+
+
+def _changes_by_block(df: DataFrame, keys: list[str], rank: Column, order: list[Column],
+                      block: Column, payload: list[str],
+                      idle_ms: int | None = None, t_ms: Column | None = None,
+                      carry: tuple[Carry, Carry] | None = None) -> DataFrame:
+    """The changelog as two block scans, for keys of any size."""
     w = F.struct(winner_key(rank, order).alias("w"), *[F.col(c).alias(c) for c in payload])
     s = keyed_scan(df, keys, order, block, [Running("__old", "max", w, inclusive=False)],
                    idle_ms=idle_ms, t_ms=t_ms, carry=carry and carry[0])
@@ -80,18 +117,25 @@ def top1_changelog(df: DataFrame, keys: list[str], rank: Column, order: list[Col
     places = [f"__o{i}" for i in range(len(order))]
     emit = s.where(first | beats).select(
         *keys, *payload, "__old", first.alias("__first"), *[o.alias(p) for o, p in zip(order, places)], block.alias("__block")).checkpoint()
-    # Changes per emitting row: one for a new period, two for a replacement.
-    per_row = F.when(F.col("__first"), F.lit(1)).otherwise(F.lit(2))
     e = keyed_scan(emit, keys, [F.col(p) for p in places], F.col("__block"),
-                   [Running("__chg", "sum", per_row)], carry=carry and carry[1])
+                   [Running("__chg", "sum", _changes_per_row())], carry=carry and carry[1])
+    return _changes(e, keys, payload)
+
+
+def _changes_per_row() -> Column:
+    """Changes per emitting row: one for a new period, two for a replacement."""
+    return F.when(F.col("__first"), F.lit(1)).otherwise(F.lit(2))
+
 
+def _changes(emit: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
+    """Emitting rows as changes, up to number ``__chg`` of their key."""
     def change(op: str, no: Column, src: str | None) -> Column:
         vals = [(F.col(f"__old.{c}") if src else F.col(c)).alias(c) for c in payload]
         return F.struct(no.cast("long").alias("change_no"), F.lit(op).alias("op"), *vals)
 
     changes = F.when(F.col("__first"), F.array(change(INSERT, F.col("__chg"), None))) \
         .otherwise(F.array(change(RETRACT, F.col("__chg") - 1, "old"), change(REPLACE, F.col("__chg"), None)))
-    return e.select(*keys, F.inline(changes))
+    return emit.select(*keys, F.inline(changes))
 
 
 def top_n(df: DataFrame, n: int, order: list[Column], rank_name: str = "rank") -> DataFrame:

@@ -35,6 +35,10 @@ from pyspark.sql import functions as F
 # Width of blocks of message time. A hot key sends a bounded number of messages
 # in it; a narrower width only makes the summary larger.
 BLOCK_MS = 1_000
+# A key with more rows than this is crowded. At most MOST_CROWDED keys are, the
+# largest, so that their list stays small however many rows there are.
+CROWDED_ROWS = 1 << 14
+MOST_CROWDED = 1 << 16
 KINDS = ("count", "sum", "max", "min", "last")
 
 
@@ -77,6 +81,19 @@ def granule(c: Column, width: int) -> Column:
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
 
 
+def split_crowded(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of all other keys, and those of crowded keys (none if no key is).
+
+    Reads ``rows`` once to count them, and again for each part.
+    """
+    crowded = (rows.groupBy(F.struct(*keys).alias("__k")).count().where(F.col("count") > CROWDED_ROWS)
+               .orderBy(F.desc("count")).limit(MOST_CROWDED).select("__k").checkpoint())
+    if crowded.isEmpty():
+        return rows, None
+    keyed = rows.withColumn("__k", F.struct(*keys))
+    return tuple(keyed.join(F.broadcast(crowded), "__k", how).drop("__k") for how in ("left_anti", "left_semi"))
+
+
 def _tmp(i: int, part: str) -> str:
     return f"__r{i}_{part}"
 

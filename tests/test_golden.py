@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from keyline.functions.decode import (decode_behavior_csv, decode_key_value, decode_metric_json,
                                       decode_person_json, decode_score_json)
 from keyline.functions.split import split_words
+from keyline.operators import scan
 from keyline.operators.joins import latest_value_join
 from keyline.operators.ranking import top1_changelog
 from keyline.operators.scan import granule
@@ -144,6 +146,34 @@ def test_top1_changelog_ties_and_nulls(spark):
                    ("v", 1, "+I", 1, None), ("v", 2, "-U", 1, None), ("v", 3, "+U", 3, 4)]
 
 
+def score_changes(df):
+    return top1_changelog(df, ["user_name"], F.col("ts"), [F.col("seq")], granule(F.col("seq"), 2), ["score", "ts"])
+
+
+# Made up: a busy user, one without a name, repeated messages and some without a place in order.
+SCORES = [("u" if n % 3 else None, n, n * 10, None if n % 7 < 2 else n * 37 % 23) for n in range(30)] * 2
+SCORES += [("v", 5, 1, None), ("w", 6, None, 3), ("w", None, 4, 9), (None, None, 5, 1)]
+
+
+def test_winner_changes_need_one_shuffle(spark):
+    df = spark.createDataFrame(SCORES, "user_name string, seq long, score long, ts long")
+    plan = score_changes(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_winner_changes_are_the_same_for_crowded_keys(spark, monkeypatch):
+    df = spark.createDataFrame(SCORES, "user_name string, seq long, score long, ts long")
+
+    def changes(crowded_rows):
+        monkeypatch.setattr(scan, "CROWDED_ROWS", crowded_rows)
+        return Counter(tuple(r) for r in score_changes(df).collect())
+
+    by_key = changes(1000)
+    assert by_key == changes(30) == changes(0)  # one crowded user, then all of them
+    assert {c[0] for c in by_key} == {"u", "v", "w", None}
+    assert ("w", 1, "+I", None, 3) in by_key and ("w", 2, "-U", None, 3) not in by_key
+
+
 def test_latest_value_join_timeline(spark):
     rows = [(1, 0, "L", "a", "l1"), (2, 5000, "R", "a", "r1"), (3, 10000, "R", "a", "r2"),
             (4, 20000, "L", "a", "l2"), (5, 40000, "R", "a", "r3"), (6, 41000, "R", "b", "x1"),
