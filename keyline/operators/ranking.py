latest_score_changelog: shuffle rows once with idle retention too

Symptom: the changelog with five-minute retention wrote 152 MB of shuffle for 12 MB of score messages and decoded each message twice.
Evidence: the plan had 8 exchanges. Every user's messages were cut into one-second blocks to find idle gaps and earlier winners, and nearly every block held one message.
Fix: for users with at most 16,384 messages, find idle gaps and winners in one pass over the user's messages after a single shuffle. Crowded users are still scanned in blocks. The statement set no longer stores decoded scores, since the changelog now reads them once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 523 -> 351 s, shuffle 1.79 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 285 -> 117 MB; at 6 GB of input CPU 1763 -> 841 s, shuffle 10.99 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.70 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 496 -> 321 s, shuffle 1.79 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 117 MB.

@@ -70,32 +70,40 @@ def top1_changelog(df: DataFrame, keys: list[str], rank: Column, order: list[Col
     ``block`` are left out. Returns ``keys``, ``change_no`` (1-based among the key's
     changes), ``op`` and ``payload``.
 
-    Without ``idle_ms`` and ``carry``, only crowded keys are scanned in blocks. All rows
-    of any other key fit one task, which needs a single shuffle and no block totals.
+    Without ``carry``, only crowded keys are scanned in blocks. All rows of any
+    other key fit one task, which needs a single shuffle and no block totals.
     """
-    if carry is not None or idle_ms is not None:
+    if carry is not None:
         return _changes_by_block(df, keys, rank, order, block, payload, idle_ms, t_ms, carry)
     places = [f"__o{i}" for i in range(len(order))]
     # Written once, since counting the keys' rows and each kind of scan read them.
     rows = df.where(block.isNotNull()).select(
-        *keys, *payload, rank.alias("__rank"), *[o.alias(p) for o, p in zip(order, places)], block.alias("__block")).checkpoint()
+        *keys, *payload, rank.alias("__rank"), *[o.alias(p) for o, p in zip(order, places)], block.alias("__block"),
+        *([] if idle_ms is None else [t_ms.alias("__ms")])).checkpoint()
     rest, crowded = split_crowded(rows, keys)
-    changes = _changes_by_key(rest, keys, places, payload)
+    changes = _changes_by_key(rest, keys, places, payload, idle_ms)
     if crowded is None:
         return changes
     return changes.unionByName(_changes_by_block(
-        crowded, keys, F.col("__rank"), [F.col(p) for p in places], F.col("__block"), payload))
+        crowded, keys, F.col("__rank"), [F.col(p) for p in places], F.col("__block"), payload,
+        idle_ms=idle_ms, t_ms=None if idle_ms is None else F.col("__ms")))
 
 
-def _changes_by_key(rows: DataFrame, keys: list[str], places: list[str], payload: list[str]) -> DataFrame:
+def _changes_by_key(rows: DataFrame, keys: list[str], places: list[str], payload: list[str],
+                    idle_ms: int | None) -> DataFrame:
     """The changelog of keys whose rows fit one task."""
     in_order = Window.partitionBy(*keys).orderBy(*places)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    rank, best = F.col("__rank"), F.col("__best")
-    beats = rank.isNotNull() & (best.isNull() | (rank > best))
-    emit = (rows.withColumn("__first", F.row_number().over(in_order) == 1)
-            .withColumn("__best", F.max(rank).over(earlier))
+    first, period = F.row_number().over(in_order) == 1, F.lit(1)
+    if idle_ms is not None:
+        first = first | (F.col("__ms") - F.lag("__ms").over(in_order) >= idle_ms)
+        period = F.sum(F.col("__first").cast("int")).over(so_far)
+    # The greatest rank of the latest period so far, which is the row's own unless it starts one.
+    best = F.max(F.struct(F.col("__period"), F.col("__rank"))).over(earlier)
+    rank, old_rank = F.col("__rank"), F.col("__best.__rank")
+    beats = rank.isNotNull() & (old_rank.isNull() | (rank > old_rank))
+    emit = (rows.withColumn("__first", first).withColumn("__period", period).withColumn("__best", best)
             .where(F.col("__first") | beats))
     # The winner that a row replaces is the one emitted before it.
     return _changes(emit.withColumn("__old", F.lag(F.struct(*payload)).over(in_order))

@@ -236,15 +236,13 @@ def statement_set_job(spark: SparkSession, data_dir: str, script: str = "stateme
     from the behavior ingest and the latest-score and group-stats changelogs."""
     text = resources.files("keyline.plans").joinpath(f"{script}.sql").read_text()
     behavior.behavior_rows(spark, data_dir).createOrReplaceTempView("behavior_ingest")
-    # The changelogs read their topics several times at once. Tasks that run at the
-    # same time would each decode what is not stored yet, so it is stored first.
-    scored = scores.decoded_scores(scores.score_messages(spark, data_dir)).persist()
+    scored = scores.decoded_scores(scores.score_messages(spark, data_dir))
+    # The group-stats changelog reads its topic several times at once. Tasks that run at
+    # the same time would each decode what is not stored yet, so it is stored first.
     measured = metrics.decoded_metrics(metrics.metric_messages(spark, data_dir)).persist()
-    for rows in (scored, measured):
-        rows.count()
+    measured.count()
     scores.changes_by_arrival(scored, FIVE_MINUTES_MS).createOrReplaceTempView("latest_score_changes")
     metrics.group_stats_changelog_of(measured).createOrReplaceTempView("group_stats_changes")
     received = run_insert_script(spark, text, STATEMENT_SET_SINKS, new_run_dir(spark, script))
-    for rows in (scored, measured):
-        rows.unpersist()
+    measured.unpersist()
     return spark.createDataFrame(list(received.items()), "sink string, rows bigint")

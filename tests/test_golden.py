@@ -146,8 +146,9 @@ def test_top1_changelog_ties_and_nulls(spark):
                    ("v", 1, "+I", 1, None), ("v", 2, "-U", 1, None), ("v", 3, "+U", 3, 4)]
 
 
-def score_changes(df):
-    return top1_changelog(df, ["user_name"], F.col("ts"), [F.col("seq")], granule(F.col("seq"), 2), ["score", "ts"])
+def score_changes(df, idle_ms=None):
+    return top1_changelog(df, ["user_name"], F.col("ts"), [F.col("seq")], granule(F.col("seq"), 2), ["score", "ts"],
+                          idle_ms=idle_ms, t_ms=F.col("seq"))
 
 
 # Made up: a busy user, one without a name, repeated messages and some without a place in order.
@@ -155,22 +156,25 @@ SCORES = [("u" if n % 3 else None, n, n * 10, None if n % 7 < 2 else n * 37 % 23
 SCORES += [("v", 5, 1, None), ("w", 6, None, 3), ("w", None, 4, 9), (None, None, 5, 1)]
 
 
-def test_winner_changes_need_one_shuffle(spark):
+@pytest.mark.parametrize("idle_ms", [None, 3])
+def test_winner_changes_need_one_shuffle(spark, idle_ms):
     df = spark.createDataFrame(SCORES, "user_name string, seq long, score long, ts long")
-    plan = score_changes(df)._jdf.queryExecution().executedPlan().toString()
+    plan = score_changes(df, idle_ms)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
 
 
-def test_winner_changes_are_the_same_for_crowded_keys(spark, monkeypatch):
+@pytest.mark.parametrize("idle_ms", [None, 3])
+def test_winner_changes_are_the_same_for_crowded_keys(spark, monkeypatch, idle_ms):
     df = spark.createDataFrame(SCORES, "user_name string, seq long, score long, ts long")
 
     def changes(crowded_rows):
         monkeypatch.setattr(scan, "CROWDED_ROWS", crowded_rows)
-        return Counter(tuple(r) for r in score_changes(df).collect())
+        return Counter(tuple(r) for r in score_changes(df, idle_ms).collect())
 
     by_key = changes(1000)
     assert by_key == changes(30) == changes(0)  # one crowded user, then all of them
     assert {c[0] for c in by_key} == {"u", "v", "w", None}
+    assert sum(n for c, n in by_key.items() if c[0] is None and c[2] == "+I") == (1 if idle_ms is None else 10)
     assert ("w", 1, "+I", None, 3) in by_key and ("w", 2, "-U", None, 3) not in by_key
 
 
